@@ -8,6 +8,11 @@ whole-log ones.
 The plan keeps heavy columns (payloads, descriptions) out of the shuffles
 that decide outcomes: deciding runs on light per-event facts, and the record
 writes join the heavy columns back only for forwarded events.
+
+Tables that several branches read (typed events, attachment lookups, link
+resolution, toggles, comment replay, outcomes) are stored once as Parquet
+below ``spark.checkpoint.dir`` when ``materialize`` is on, so every flow
+scans stored columns instead of re-deriving them and each plan stays small.
 """
 
 from __future__ import annotations
@@ -24,7 +29,9 @@ from twinflow.functions.text import comment_text, description_text
 from twinflow.operators import attachments as A
 from twinflow.operators import links as K
 from twinflow.operators.sequencing import previous_within, rank_within
-from twinflow.session import cut_lineage
+import uuid
+
+from twinflow.session import stage, stage_folder
 from twinflow.sources import log as L
 from twinflow.sources import snapshots as S
 from twinflow.sources.tables import SyncInputs
@@ -81,11 +88,18 @@ class SyncPlan:
         self.spark = inputs.change_log.sparkSession
         self.state = state or SyncState.initial(self.spark, inputs.id_links)
         self.log = inputs.change_log if log is None else log
+        self.run_id = uuid.uuid4().hex
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize:
+            return df
+        return stage(df, f"{stage_folder(self.spark, self.run_id)}/{name}")
 
     # ------------------------------------------------------------- scans
     @cached_property
     def events(self) -> DataFrame:
-        return L.typed_events(self.log)
+        """Typed distinct events without the raw payload (see :attr:`rejects`)."""
+        return self._stage(L.typed_events(self.log).drop("payload"), "events")
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -111,7 +125,7 @@ class SyncPlan:
     @cached_property
     def loaded(self) -> DataFrame:
         refs = A.attachment_refs(self.ticket_anchors, self.issue_elements)
-        return A.load_attachment_content(refs, self.inputs.blobs)
+        return self._stage(A.load_attachment_content(refs, self.inputs.blobs), "loaded")
 
     @cached_property
     def bundles(self) -> DataFrame:
@@ -152,8 +166,7 @@ class SyncPlan:
         payloads.
         """
         gate = self.gate.select("seq", F.col("ok").alias("gate_ok"))
-        df = self.facts.join(gate, "seq", "left")
-        return cut_lineage(df) if self.materialize else df
+        return self._stage(self.facts.join(gate, "seq", "left"), "decided_on")
 
     @cached_property
     def valid_facts(self) -> DataFrame:
@@ -170,15 +183,15 @@ class SyncPlan:
         """Updates (with their gate) and comments with their chosen link."""
         updates = self.record_facts.where(F.col("kind") == "update")
         comments = self.valid_facts.where(F.col("kind") == "comment")
-        return K.resolve_links(updates.unionByName(comments), self.state.links)
+        return self._stage(K.resolve_links(updates.unionByName(comments), self.state.links), "resolved")
 
     @cached_property
     def toggles(self) -> DataFrame:
         """Linked updates numbered per link; forwarded when n + flag is odd."""
         linked = self.resolved.where((F.col("kind") == "update") & F.col("link_oid").isNotNull())
         ranked = rank_within(linked, ["link_oid"], ["seq"], self.cfg.seq_bucket_width)
-        return ranked.withColumn(
-            "forwarded", ((F.col("n") + F.col("updated").cast("int")) % 2) == 1)
+        return self._stage(ranked.withColumn(
+            "forwarded", ((F.col("n") + F.col("updated").cast("int")) % 2) == 1), "toggles")
 
     # ----------------------------------------------------------- comments
     @cached_property
@@ -209,9 +222,10 @@ class SyncPlan:
                   .withColumn("seed", F.when(F.col("carried").isNotNull(), F.col("carried"))
                               .otherwise(F.col("last_body"))))
         prev = previous_within(seeded, ["link_oid"], "seq", "text", self.cfg.seq_bucket_width)
-        return (prev.withColumn("previous", F.when(F.col("has_previous"), F.col("previous"))
-                                .otherwise(F.col("seed")))
-                .withColumn("forwarded", ~F.col("text").eqNullSafe(F.col("previous"))))
+        return self._stage(
+            prev.withColumn("previous", F.when(F.col("has_previous"), F.col("previous"))
+                            .otherwise(F.col("seed")))
+            .withColumn("forwarded", ~F.col("text").eqNullSafe(F.col("previous"))), "replay")
 
     # ------------------------------------------------------------ creates
     @cached_property
@@ -260,7 +274,7 @@ class SyncPlan:
                     & F.col("content_ok") & F.col("gate_ok"))
         first = (marked.where(eligible).groupBy("side", "record_id")
                  .agg(F.min("seq").alias("first_seq")))
-        return marked.join(first, ["side", "record_id"], "left")
+        return self._stage(marked.join(first, ["side", "record_id"], "left"), "create_decisions")
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -291,8 +305,8 @@ class SyncPlan:
             resolved.where((F.col("kind") == "comment") & F.col("link_oid").isNotNull() & F.col("text").isNull()),
             (F.lit(True), "rejected", "incomplete"))
         comments = decide(self.replay, (~F.col("forwarded"), "suppressed", None))
-        return (corrupt.unionByName(creates).unionByName(unlinked).unionByName(updates)
-                .unionByName(empty_comments).unionByName(comments))
+        return self._stage(corrupt.unionByName(creates).unionByName(unlinked).unionByName(updates)
+                           .unionByName(empty_comments).unionByName(comments), "outcomes")
 
     @cached_property
     def forwarded(self) -> DataFrame:
@@ -301,8 +315,11 @@ class SyncPlan:
     @cached_property
     def rejects(self) -> DataFrame:
         """Rejected events with their reason and the payload as delivered."""
-        rejected = self.outcomes.where(F.col("outcome") == "rejected").select("seq", "reason")
-        return (self.events.select("seq", "side", "kind", "payload").join(rejected, "seq")
+        rejected = self.outcomes.where(F.col("outcome") == "rejected").select("seq", "side", "kind", "reason")
+        # Copies of one seq are identical, so any copy's payload serves.
+        payloads = (self.log.select("seq", "payload").join(rejected.select("seq"), "seq", "left_semi")
+                    .groupBy("seq").agg(F.any_value("payload").alias("payload")))
+        return (rejected.join(payloads, "seq", "left")
                 .select("seq", "side", "kind", "reason", "payload"))
 
     # ---------------------------------------------------------- next state

@@ -51,12 +51,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+def stage(df, folder: str):
+    """Write ``df`` as Parquet to ``folder`` and continue from the stored rows.
 
     Used where many branches of one plan read the same derived table: they
-    then read the stored rows instead of re-running the derivation, and a
-    lost executor recomputes from the stored rows, not from the raw log.
+    then scan the stored columns they need instead of re-running the
+    derivation, the plans that follow stay small, and a lost executor
+    recomputes from the stored rows, not from the raw log. ``folder`` must
+    lie below :func:`checkpoint_root` (see :func:`stage_folder`).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stage_folder(spark: SparkSession, run_id: str) -> str:
+    """Folder of one run's intermediate tables, below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/twinflow-stage/{run_id}"
