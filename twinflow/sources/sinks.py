@@ -10,6 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twinflow.session import checkpoint_root
 
@@ -27,11 +28,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
     (df.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
-    return read_batch(df.sparkSession, path, batch_id, df.columns)
+    return read_batch(df.sparkSession, path, batch_id, df.schema)
 
 
-def read_batch(spark: SparkSession, path: str, batch_id: int, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).select(*columns)
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
+    """Partition ``batch_id=N`` of a table written by :func:`write_batch`."""
+    return read_batches(spark, path, schema).where(F.col("batch_id") == batch_id).select(*schema.names)
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All partitions of a table written by :func:`write_batch`, with
+    ``batch_id``; an empty table (no batch wrote rows yet) reads as empty."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    return spark.read.schema(full).parquet(path)
 
 
 def write_version(df: DataFrame, path: str, version: int) -> DataFrame:

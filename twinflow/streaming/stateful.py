@@ -1,0 +1,143 @@
+"""Per-link state carried across micro-batches of the log stream.
+
+Two rules of the sync depend on every earlier event of a link: the shared
+update flag (an update is forwarded when the flag is off, and every update
+flips it) and the last comment text (a comment equal to it is an echo).
+Both keep one small state row per link in the stream's checkpoint with
+``applyInPandasWithState``; state never expires, since a link can wake up
+at any time.
+
+Within a link, events are handled in ``seq`` order; the state also keeps
+the last ``seq`` handled, so a redelivered copy of an offset, in the same or
+a later micro-batch, is recognised and skipped instead of flipping a flag
+twice.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from twinflow.functions.text import comment_text
+from twinflow.operators import links as K
+from twinflow.sources import log as L
+
+# The state functions below run in Python workers; pickling them by value
+# lets a job run where executors have pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TOGGLE_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("link_oid", T.StringType()),
+    T.StructField("n", T.IntegerType()),
+    T.StructField("forwarded", T.BooleanType()),
+])
+TOGGLE_STATE = T.StructType([
+    T.StructField("flag", T.BooleanType()),
+    T.StructField("n", T.IntegerType()),
+    T.StructField("last_seq", T.LongType()),
+])
+ECHO_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("link_oid", T.StringType()),
+    T.StructField("forwarded", T.BooleanType()),
+])
+ECHO_STATE = T.StructType([
+    T.StructField("seen", T.BooleanType()),
+    T.StructField("last_text", T.StringType()),
+    T.StructField("last_seq", T.LongType()),
+])
+
+
+def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
+    """This micro-batch's rows of one link: one per offset, in ``seq`` order,
+    without offsets the state has already handled."""
+    rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    if last_seq is not None:
+        rows = rows[rows["seq"] > last_seq]
+    return rows
+
+
+def _toggle(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (link_oid,) = key
+    flag, n, last_seq = state.get if state.exists else (None, 0, None)
+    rows = _new_rows(pdfs, last_seq)
+    if rows.empty:
+        return
+    if flag is None:
+        flag = bool(rows["updated"].iloc[0])
+    seqs, ns, forwarded = [], [], []
+    for seq in rows["seq"]:
+        n += 1
+        seqs.append(int(seq))
+        ns.append(n)
+        forwarded.append(not flag)
+        flag = not flag
+    state.update((flag, n, seqs[-1]))
+    yield pd.DataFrame({"seq": seqs, "link_oid": link_oid, "n": ns, "forwarded": forwarded})
+
+
+def _echo(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (link_oid,) = key
+    seen, last_text, last_seq = state.get if state.exists else (False, None, None)
+    rows = _new_rows(pdfs, last_seq)
+    if rows.empty:
+        return
+    seqs, forwarded = [], []
+    for seq, text, last_body in zip(rows["seq"], rows["text"], rows["last_body"]):
+        previous = last_text if seen else (None if pd.isna(last_body) else last_body)
+        seqs.append(int(seq))
+        forwarded.append(previous is None or text != previous)
+        seen, last_text = True, text
+    state.update((seen, last_text, seqs[-1]))
+    yield pd.DataFrame({"seq": seqs, "link_oid": link_oid, "forwarded": forwarded})
+
+
+def linked_updates(log_stream: DataFrame, links: DataFrame) -> DataFrame:
+    """Update events of both sides with their link and its stored flag."""
+    events = (L.type_payloads(log_stream).where(~F.col("corrupt") & (F.col("kind") == "update"))
+              .select("seq", "side", "record_id"))
+    return (events.join(K.link_keys(links), ["side", "record_id"])
+            .select("seq", "link_oid", "updated"))
+
+
+def linked_comments(log_stream: DataFrame, links: DataFrame, last_comments: DataFrame) -> DataFrame:
+    """Comment events with a text, their link, and the target's last stored comment."""
+    typed = L.type_payloads(log_stream).where(~F.col("corrupt") & (F.col("kind") == "comment"))
+    text = F.when(F.col("side") == "ticket", comment_text(F.col("comment"))).otherwise(F.col("body"))
+    events = typed.select("seq", "side", "record_id", text.alias("text")).where(F.col("text").isNotNull())
+    last = last_comments.select(F.col("side").alias("target_side"), F.col("record_id").alias("target_id"),
+                                "last_body")
+    return (events.join(K.link_keys(links), ["side", "record_id"])
+            .withColumn("target_side", F.when(F.col("side") == "ticket", "issue").otherwise("ticket"))
+            .join(last, ["target_side", "target_id"], "left")
+            .select("seq", "link_oid", "text", "last_body"))
+
+
+def stream_update_toggle(log_stream: DataFrame, links: DataFrame) -> DataFrame:
+    """Each update's decision, as a stream: ``seq, link_oid, n, forwarded``."""
+    return linked_updates(log_stream, links).groupBy("link_oid").applyInPandasWithState(
+        _toggle, TOGGLE_OUTPUT, TOGGLE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_comment_echoes(log_stream: DataFrame, links: DataFrame, last_comments: DataFrame) -> DataFrame:
+    """Each comment's echo decision, as a stream: ``seq, link_oid, forwarded``."""
+    return linked_comments(log_stream, links, last_comments).groupBy("link_oid").applyInPandasWithState(
+        _echo, ECHO_OUTPUT, ECHO_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def run_to_parquet(decisions: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Append a decision stream to Parquet; the checkpoint holds the state and
+    the sink's commit log, so a restart neither repeats nor loses rows."""
+    writer = (decisions.writeStream.format("parquet").outputMode("append")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
