@@ -25,18 +25,20 @@ def node(v: Column, path: str) -> Column:
 
 
 def type_of(v: Column) -> Column:
-    """Variant type name, such as STRING, BIGINT, OBJECT<...> or VOID for null."""
+    """Variant type name, such as STRING or BIGINT; used on scalars only."""
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    """True when the value is a JSON object (false for NULL or missing)."""
-    return F.coalesce(type_of(v).startswith("OBJECT"), F.lit(False))
+def is_object(v: Column, path: str) -> Column:
+    """True when the value at ``path`` is a JSON object (false for null or
+    missing). Only objects convert to an empty struct, and the conversion
+    reads no fields, which is far cheaper than naming the value's type."""
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
-def is_array(v: Column) -> Column:
-    """True when the value is a JSON array (false for NULL or missing)."""
-    return F.coalesce(type_of(v).startswith("ARRAY"), F.lit(False))
+def is_array(v: Column, path: str) -> Column:
+    """True when the value at ``path`` is a JSON array (false for null or missing)."""
+    return F.try_variant_get(v, path, "array<variant>").isNotNull()
 
 
 def text(v: Column, path: str) -> Column:

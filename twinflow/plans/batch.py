@@ -136,7 +136,7 @@ class SyncPlan:
     @cached_property
     def gate(self) -> DataFrame:
         records = self.valid.where(F.col("kind").isin(*L.RECORD_KINDS))
-        return A.gate_on_attachments(records, self.loaded)
+        return self._stage(A.gate_on_attachments(records, self.loaded), "gate")
 
     # -------------------------------------------------------------- facts
     @cached_property
@@ -153,37 +153,28 @@ class SyncPlan:
             .otherwise(F.coalesce(F.col("complete"), F.lit(False))))
         text = F.when(kind == "comment", F.when(side == "ticket", comment_text(F.col("comment")))
                       .otherwise(F.col("body")))
-        return self.events.select("seq", "ts", "side", "kind", "record_id", "corrupt",
-                                  content_ok.alias("content_ok"), text.alias("text"))
+        return self._stage(self.events.select("seq", "ts", "side", "kind", "record_id", "corrupt",
+                                              content_ok.alias("content_ok"), text.alias("text")), "facts")
 
     @cached_property
-    def decided_on(self) -> DataFrame:
-        """:attr:`facts` of every valid event plus ``gate_ok`` for creates and
-        updates: all that deciding outcomes reads from the log.
-
-        It is stored once (``materialize``) because every flow branches from
-        it; the branches then scan this narrow table instead of re-parsing
-        payloads.
-        """
-        gate = self.gate.select("seq", F.col("ok").alias("gate_ok"))
-        return self._stage(self.facts.join(gate, "seq", "left"), "decided_on")
+    def gate_ok(self) -> DataFrame:
+        """``seq, gate_ok`` of every create and update."""
+        return self.gate.select("seq", F.col("ok").alias("gate_ok"))
 
     @cached_property
     def valid_facts(self) -> DataFrame:
-        return self.decided_on.where(~F.col("corrupt"))
-
-    @cached_property
-    def record_facts(self) -> DataFrame:
-        """Creates and updates with their attachment gate."""
-        return self.valid_facts.where(F.col("kind").isin(*L.RECORD_KINDS))
+        return self.facts.where(~F.col("corrupt"))
 
     # -------------------------------------------------------------- links
     @cached_property
     def resolved(self) -> DataFrame:
-        """Updates (with their gate) and comments with their chosen link."""
-        updates = self.record_facts.where(F.col("kind") == "update")
-        comments = self.valid_facts.where(F.col("kind") == "comment")
-        return self._stage(K.resolve_links(updates.unionByName(comments), self.state.links), "resolved")
+        """Updates and comments with their chosen link.
+
+        Deciding updates and comments needs no attachment work: the gate is
+        joined only where an outcome reads it.
+        """
+        events = self.valid_facts.where(F.col("kind").isin("update", "comment"))
+        return self._stage(K.resolve_links(events, self.state.links), "resolved")
 
     @cached_property
     def toggles(self) -> DataFrame:
@@ -230,7 +221,7 @@ class SyncPlan:
     # ------------------------------------------------------------ creates
     @cached_property
     def creates(self) -> DataFrame:
-        return self.record_facts.where(F.col("kind") == "create")
+        return self.valid_facts.where(F.col("kind") == "create").join(self.gate_ok, "seq", "left")
 
     @cached_property
     def acked_creates(self) -> DataFrame:
@@ -287,7 +278,7 @@ class SyncPlan:
             return df.select("seq", "side", "kind", outcome.otherwise("forwarded").alias("outcome"),
                              reason.cast("string").alias("reason"))
 
-        corrupt = decide(self.decided_on.where(F.col("corrupt")), (F.lit(True), "rejected", "corrupt"))
+        corrupt = decide(self.facts.where(F.col("corrupt")), (F.lit(True), "rejected", "corrupt"))
         creates = decide(
             self.create_decisions,
             (~F.col("is_unlinked") | F.col("was_admitted").isNotNull()
@@ -297,7 +288,7 @@ class SyncPlan:
         resolved = self.resolved
         unlinked = decide(resolved.where(F.col("link_oid").isNull()), (F.lit(True), "rejected", "unlinked"))
         updates = decide(
-            self.toggles,
+            self.toggles.join(self.gate_ok, "seq", "left"),
             (~F.col("forwarded"), "suppressed", None),
             (~F.col("content_ok"), "rejected", "incomplete"),
             (~F.col("gate_ok"), "rejected", "missing_attachment"))

@@ -61,7 +61,10 @@ def type_payloads(rows: DataFrame) -> DataFrame:
     A row is corrupt when its payload is NULL, not JSON, not an object, or has
     no record ID (a non-empty string or an integer at the side's ID path).
     """
-    v = J.parse(F.col("payload"))
+    # Parse once into its own column: used by many conditional branches,
+    # the parse would otherwise run again in each.
+    rows = rows.withColumn("_v", J.parse(F.col("payload")))
+    v = F.col("_v")
     side, kind = F.col("side"), F.col("kind")
     is_ticket = side == "ticket"
     is_issue_record = (side == "issue") & kind.isin(*RECORD_KINDS)
@@ -76,10 +79,9 @@ def type_payloads(rows: DataFrame) -> DataFrame:
     record_id = (F.when(is_ticket, J.record_id(v, "$.freshdesk_webhook.id_numeric"))
                  .when(is_issue_record, J.record_id(v, "$.id"))
                  .when(is_issue_comment, J.record_id(v, "$.issue.id")))
-    has_fields = J.is_object(J.node(v, "$.fields"))
-    complete = (has_fields & J.is_array(J.node(v, "$.fields.attachment"))
-                & J.is_object(J.node(v, "$.fields.priority"))
-                & J.is_object(J.node(v, "$.fields.status")))
+    has_fields = J.is_object(v, "$.fields")
+    complete = (has_fields & J.is_array(v, "$.fields.attachment")
+                & J.is_object(v, "$.fields.priority") & J.is_object(v, "$.fields.status"))
     return rows.select(
         "*",
         record_id.alias("record_id"),
@@ -97,7 +99,7 @@ def type_payloads(rows: DataFrame) -> DataFrame:
         F.when(is_issue_record, _issue_attachments(v)).alias("attachments"),
         F.when(is_issue_record, complete).alias("complete"),
         F.when(is_issue_comment, J.text(v, "$.comment.body")).alias("body"),
-    )
+    ).drop("_v")
 
 
 def valid_events(log: DataFrame) -> DataFrame:
