@@ -193,3 +193,14 @@ def test_streams_equal_batch_across_restart(spark, folder, scratch):
     assert echoes == want
     events = ingest.ingested_events(spark, f"{scratch}/ingest")
     assert events.count() == len(LOG) and events.where("corrupt").select("seq").collect()[0][0] == 16
+
+
+def test_command_counts_match_the_outbox(spark, folder):
+    outbox = [tuple(r) for r in jobs.address_commands(spark, folder).select("target_side", "op", "method", "seq").collect()]
+    want = {}
+    for side, op, method, seq in outbox:
+        n, seqs = want.get((side, op, method), (0, set()))
+        want[(side, op, method)] = (n + 1, seqs | {seq})
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in jobs.command_counts(spark, folder).collect()}
+    assert got == {k: (n, len(s)) for k, (n, s) in want.items()}
+    assert got[("issue", "transition", "POST")] == (3, 3)

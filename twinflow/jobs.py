@@ -332,6 +332,11 @@ def active_records_by_day_approx(spark: SparkSession, base: str) -> DataFrame:
     return R.active_records_by_day_approx(_log(spark, base))
 
 
+def command_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Remote writes one sync run sends, per target side, operation and method."""
+    return R.command_counts(flows.outbox(_plan(spark, base)))
+
+
 def incremental_sync_batches(spark: SparkSession, base: str, cuts: list[int] | None = None) -> DataFrame:
     """The sync run batch by batch over ``seq`` ranges split at ``cuts``.
 

@@ -92,3 +92,11 @@ def create_ack_status(first_creates: DataFrame, acks: DataFrame) -> DataFrame:
     return joined.select("seq", "side", "record_id", status.alias("status"),
                          F.col("good").alias("target_id"),
                          F.coalesce("n_acks", F.lit(0)).cast("long").alias("n_acks"))
+
+
+def command_counts(outbox: DataFrame) -> DataFrame:
+    """Remote writes per (target_side, op, method): the calls one run makes,
+    and how many events they serve."""
+    return (outbox.groupBy("target_side", "op", "method")
+            .agg(F.count(F.lit(1)).cast("long").alias("n_commands"),
+                 F.count_distinct("seq").cast("long").alias("n_events")))
