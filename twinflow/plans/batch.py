@@ -30,6 +30,7 @@ from twinflow.operators import attachments as A
 from twinflow.operators import links as K
 from twinflow.operators.sequencing import previous_within, rank_within
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from twinflow.session import stage, stage_folder
 from twinflow.sources import log as L
@@ -267,9 +268,28 @@ class SyncPlan:
                  .agg(F.min("seq").alias("first_seq")))
         return self._stage(marked.join(first, ["side", "record_id"], "left"), "create_decisions")
 
+    def prepare(self) -> None:
+        """Store the shared tables, running independent branches side by side.
+
+        The attachment branch (references, lookups, gate) and the link
+        branch (facts, resolution, toggles, comment replay) only meet in
+        the outcomes; submitting them from two threads lets Spark schedule
+        both at once instead of leaving executors idle between small jobs.
+        """
+        if not self.materialize or "outcomes" in self.__dict__:
+            return
+        self.events
+        with ThreadPoolExecutor(2) as pool:
+            branches = [pool.submit(lambda: self.gate),
+                        pool.submit(lambda: (self.facts, self.resolved, self.toggles, self.replay))]
+            for branch in branches:
+                branch.result()
+        self.create_decisions
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """One row per distinct ``seq``: ``seq, side, kind, outcome, reason``."""
+        self.prepare()
         def decide(df: DataFrame, *rules: tuple[Column, str, str | None]) -> DataFrame:
             outcome, reason = None, None
             for cond, out, why in rules:
