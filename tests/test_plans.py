@@ -19,3 +19,12 @@ def test_no_python_or_cartesian(spark, data_dir, name):
 def test_scan_prunes_columns(spark, data_dir):
     plan = jobs.route_events(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,side:string,kind:string>" in plan
+
+
+def test_gating_reads_no_attachment_bytes(spark, data_dir):
+    from twinflow.plans.batch import SyncPlan
+    from twinflow.sources.tables import SyncInputs
+    plan = SyncPlan(SyncInputs.from_dir(spark, data_dir), materialize=False)
+    text = plan.gate._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<side:string,blob_key:string>" in text
+    assert "content:binary" not in text

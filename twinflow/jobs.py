@@ -174,7 +174,7 @@ def normalize_file_names(spark: SparkSession, base: str) -> DataFrame:
 
 def load_attachment_content(spark: SparkSession, base: str) -> DataFrame:
     plan = _plan(spark, base)
-    return plan.loaded.select("seq", "pos", "side", "blob_key", "found", "size")
+    return plan.loaded_with_sizes.select("seq", "pos", "side", "blob_key", "found", "size")
 
 
 def missing_blobs_report(spark: SparkSession, base: str) -> DataFrame:
@@ -186,7 +186,10 @@ def gate_on_attachments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bundle_ticket_attachments(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).bundles
+    plan = _plan(spark, base)
+    passing = plan.gate.where(F.col("ok") & (F.col("n_refs") > 0))
+    return A.bundle_ticket_attachments(
+        plan.loaded_with_sizes.where(F.col("side") == "issue"), passing)
 
 
 def plan_attachment_deletes(spark: SparkSession, base: str) -> DataFrame:

@@ -53,23 +53,32 @@ def attachment_refs(ticket_anchors: DataFrame, issue_elements: DataFrame) -> Dat
     return ticket.unionByName(issue)
 
 
-def blob_index(blobs: DataFrame) -> DataFrame:
-    """One row per stored (side, blob_key) with the content's byte length.
+def blob_keys(blobs: DataFrame) -> DataFrame:
+    """Every stored (side, blob_key) once. Only the two key columns are
+    read: deciding whether an event can proceed never reads attachment
+    bytes."""
+    return blobs.select("side", "blob_key").distinct()
 
-    Repeated rows of a key are identical. Only the length crosses the
-    shuffle; when ``size`` is not used downstream, the content column is not
-    even read.
-    """
+
+def blob_sizes(blobs: DataFrame) -> DataFrame:
+    """Byte length of each stored (side, blob_key); repeated rows of a key
+    are identical. Only the length crosses the shuffle."""
     return (blobs.select("side", "blob_key", F.length("content").cast("long").alias("size"))
             .groupBy("side", "blob_key").agg(F.any_value("size").alias("size")))
 
 
 def load_attachment_content(refs: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Each reference with ``found`` and ``size`` (NULL when not found)."""
-    index = blob_index(blobs).withColumn("found", F.lit(True))
+    """Each reference with ``found``: whether its content is stored."""
+    index = blob_keys(blobs).withColumn("found", F.lit(True))
     return (refs.join(index, ["side", "blob_key"], "left")
             .select("seq", "pos", "side", "blob_key", "file_name",
-                    F.coalesce("found", F.lit(False)).alias("found"), "size"))
+                    F.coalesce("found", F.lit(False)).alias("found")))
+
+
+def with_sizes(loaded: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Add ``size``, the content's byte length (NULL when not found). Reads
+    the content column, so only reports that show sizes call it."""
+    return loaded.join(blob_sizes(blobs), ["side", "blob_key"], "left")
 
 
 def gate_on_attachments(records: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -85,12 +94,13 @@ def gate_on_attachments(records: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def bundle_ticket_attachments(issue_loaded: DataFrame, passing_seqs: DataFrame) -> DataFrame:
     """Files of each passing issue event, sorted by position, for the single
-    ticket write: ``seq, files, total_bytes``."""
-    return (issue_loaded.join(passing_seqs.select("seq"), "seq", "left_semi")
-            .groupBy("seq")
-            .agg(F.array_sort(F.collect_list(F.struct(
-                F.col("pos"), F.col("file_name").alias("name"), F.col("blob_key")))).alias("files"),
-                 F.sum("size").cast("long").alias("total_bytes")))
+    ticket write: ``seq, files`` and, when ``issue_loaded`` has ``size``,
+    ``total_bytes``. One event's references are few, so its list is small."""
+    aggs = [F.array_sort(F.collect_list(F.struct(
+        F.col("pos"), F.col("file_name").alias("name"), F.col("blob_key")))).alias("files")]
+    if "size" in issue_loaded.columns:
+        aggs.append(F.sum("size").cast("long").alias("total_bytes"))
+    return issue_loaded.join(passing_seqs.select("seq"), "seq", "left_semi").groupBy("seq").agg(*aggs)
 
 
 def missing_blobs_report(loaded: DataFrame) -> DataFrame:

@@ -134,6 +134,11 @@ class SyncPlan:
         passing = self.gate.where(F.col("ok") & (F.col("n_refs") > 0))
         return A.bundle_ticket_attachments(self.loaded.where(F.col("side") == "issue"), passing)
 
+    @cached_property
+    def loaded_with_sizes(self) -> DataFrame:
+        """:attr:`loaded` plus the byte length of each found reference."""
+        return A.with_sizes(self.loaded, self.inputs.blobs)
+
     @cached_property
     def gate(self) -> DataFrame:
         records = self.valid.where(F.col("kind").isin(*L.RECORD_KINDS))
