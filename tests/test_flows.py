@@ -106,6 +106,14 @@ def test_event_outcomes(spark, folder):
     assert outcomes_of(jobs.event_outcomes(spark, folder)) == EXPECTED
 
 
+def test_outcomes_with_every_busy_record_salted(spark, folder):
+    from twinflow.config import SyncConfig
+    from twinflow.plans.batch import SyncPlan
+    plan = SyncPlan(SyncInputs.from_dir(spark, folder), SyncConfig(hot_key_rows=2, hot_key_salts=3,
+                                                                   seq_bucket_width=4))
+    assert outcomes_of(plan.outcomes) == EXPECTED
+
+
 def test_toggle_and_flags(spark, folder):
     toggles = {r["seq"]: (r["n"], r["forwarded"]) for r in jobs.toggle_updates(spark, folder).collect()}
     assert toggles == {1: (1, True), 2: (2, False), 3: (3, True), 19: (4, False), 20: (5, True), 4: (1, False)}

@@ -28,3 +28,16 @@ def test_gating_reads_no_attachment_bytes(spark, data_dir):
     text = plan.gate._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<side:string,blob_key:string>" in text
     assert "content:binary" not in text
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tests.compare import spark_rows
+    from twinflow.operators.skew import salted_join
+    # A made-up hot key "h" with many rows, a cold key, and a key with no partner.
+    big = spark.createDataFrame([(i, "h" if i % 3 else "c") for i in range(300)] + [(1000, "x"), (1001, None)],
+                                "seq long, k string")
+    small = spark.createDataFrame([("h", 1), ("c", 2), ("z", 3)], "k string, v int")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        want = spark_rows(big.join(small, ["k"], how))
+        got = spark_rows(salted_join(big, small, ["k"], how, salts=8, min_rows=50))
+        assert got == want, how

@@ -32,6 +32,10 @@ class SyncConfig:
     ticket_domain_prefix: str = "acme"
     issue_base_url: str = "https://tracker.example.test/rest/api/2"
     seq_bucket_width: int = 1 << 20
+    # Records with at least this many events in a join are salted over
+    # hot_key_salts buckets (see twinflow.operators.skew).
+    hot_key_rows: int = 1 << 20
+    hot_key_salts: int = 64
 
     @property
     def ticket_base_url(self) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinflow.operators.skew import salted_join
 from twinflow.sources import log as L
 
 
@@ -34,11 +35,14 @@ def link_keys(links: DataFrame) -> DataFrame:
     return by_ticket.unionByName(by_issue)
 
 
-def resolve_links(events: DataFrame, links: DataFrame) -> DataFrame:
+def resolve_links(events: DataFrame, links: DataFrame, hot_rows: int = 1 << 20, salts: int = 64) -> DataFrame:
     """Add ``link_oid``, ``target_id`` and ``updated`` to update and comment
-    events; all three are NULL when the record has no link."""
-    keyed = link_keys(links)
-    return events.join(keyed, ["side", "record_id"], "left")
+    events; all three are NULL when the record has no link.
+
+    One record may carry a large share of the events, so the join is salted
+    for hot records (see :func:`twinflow.operators.skew.salted_join`).
+    """
+    return salted_join(events, link_keys(links), ["side", "record_id"], "left", salts=salts, min_rows=hot_rows)
 
 
 def resolve_log_links(log: DataFrame, id_links: DataFrame) -> DataFrame:

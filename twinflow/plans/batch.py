@@ -29,6 +29,7 @@ from twinflow.functions.text import comment_text, description_text
 from twinflow.operators import attachments as A
 from twinflow.operators import links as K
 from twinflow.operators.sequencing import previous_within, rank_within
+from twinflow.operators.skew import salted_join
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -180,7 +181,8 @@ class SyncPlan:
         joined only where an outcome reads it.
         """
         events = self.valid_facts.where(F.col("kind").isin("update", "comment"))
-        return self._stage(K.resolve_links(events, self.state.links), "resolved")
+        return self._stage(K.resolve_links(events, self.state.links, self.cfg.hot_key_rows,
+                                           self.cfg.hot_key_salts), "resolved")
 
     @cached_property
     def toggles(self) -> DataFrame:
@@ -204,10 +206,12 @@ class SyncPlan:
         """Linked comments with a text, and the target's last stored comment."""
         last = self.last_comments.select(F.col("side").alias("target_side"),
                                          F.col("record_id").alias("target_id"), "last_body")
-        return (self.resolved.where((F.col("kind") == "comment") & F.col("link_oid").isNotNull()
-                                    & F.col("text").isNotNull())
-                .withColumn("target_side", other_side(F.col("side")))
-                .join(last, ["target_side", "target_id"], "left"))
+        comments = (self.resolved.where((F.col("kind") == "comment") & F.col("link_oid").isNotNull()
+                                        & F.col("text").isNotNull())
+                    .withColumn("target_side", other_side(F.col("side"))))
+        # A hot link's comments all meet one target row: salt that join.
+        return salted_join(comments, last, ["target_side", "target_id"], "left",
+                           salts=self.cfg.hot_key_salts, min_rows=self.cfg.hot_key_rows)
 
     @cached_property
     def replay(self) -> DataFrame:
