@@ -266,28 +266,47 @@ def outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     return R.outcome_summary(_plan(spark, base).outcomes)
 
 
+def _write_flow(spark: SparkSession, base: str, plan: SyncPlan, side: str, kind: str) -> None:
+    """Store the flow's commands, rejects and link changes (see
+    :func:`twinflow.plans.sync.write_flow`)."""
+    from twinflow.plans.sync import write_flow
+    write_flow(plan, side, kind, f"{sinks.default_output_root(spark, base)}/flows/{side}_{kind}")
+
+
 def sync_ticket_creates(spark: SparkSession, base: str) -> DataFrame:
-    return flows.sync_ticket_creates(_plan(spark, base))
+    plan = _plan(spark, base)
+    _write_flow(spark, base, plan, "ticket", "create")
+    return flows.sync_ticket_creates(plan)
 
 
 def sync_ticket_updates(spark: SparkSession, base: str) -> DataFrame:
-    return flows.sync_ticket_updates(_plan(spark, base))
+    plan = _plan(spark, base)
+    _write_flow(spark, base, plan, "ticket", "update")
+    return flows.sync_ticket_updates(plan)
 
 
 def sync_ticket_comments(spark: SparkSession, base: str) -> DataFrame:
-    return flows.sync_ticket_comments(_plan(spark, base))
+    plan = _plan(spark, base)
+    _write_flow(spark, base, plan, "ticket", "comment")
+    return flows.sync_ticket_comments(plan)
 
 
 def sync_issue_creates(spark: SparkSession, base: str) -> DataFrame:
-    return flows.sync_issue_creates(_plan(spark, base))
+    plan = _plan(spark, base)
+    _write_flow(spark, base, plan, "issue", "create")
+    return flows.sync_issue_creates(plan)
 
 
 def sync_issue_updates(spark: SparkSession, base: str) -> DataFrame:
-    return flows.sync_issue_updates(_plan(spark, base))
+    plan = _plan(spark, base)
+    _write_flow(spark, base, plan, "issue", "update")
+    return flows.sync_issue_updates(plan)
 
 
 def sync_issue_comments(spark: SparkSession, base: str) -> DataFrame:
-    return flows.sync_issue_comments(_plan(spark, base))
+    plan = _plan(spark, base)
+    _write_flow(spark, base, plan, "issue", "comment")
+    return flows.sync_issue_comments(plan)
 
 
 def planned_commands(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: UTC days, adaptive execution with skew-join
@@ -29,14 +31,20 @@ def build_session(master: str | None = None, app_name: str = "twinflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage cuts, streaming checkpoints and state versions live below it. It
-    must be set by whoever runs the job; nothing falls back to a local folder.
+    Stored intermediate tables, outputs, streaming checkpoints and state
+    versions live below it. On a cluster it must be set by whoever runs the
+    job. Only a local-mode session without the setting (a laptop or a test)
+    gets a fresh scratch folder of its own, recorded in the session so that
+    every job of the session uses the same one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jsc = spark.sparkContext._jsc.sc()
         opt = jsc.getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="twinflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
