@@ -20,6 +20,7 @@ from twinflow.schemas import TABLES
 from twinflow.sources import snapshots as S
 from twinflow.sources.tables import SyncInputs
 from twinflow.streaming import ingest, stateful
+from twinflow.streaming import sync as stream_sync
 from twinflow.streaming.source import read_log_stream
 
 T0 = datetime.datetime(2026, 1, 5, 0, 0, 0)
@@ -193,12 +194,16 @@ def test_streams_equal_batch_across_restart(spark, folder, scratch):
         _run(stateful.run_to_parquet(stateful.stream_comment_echoes(stream, links, last),
                                      f"{scratch}/echo", f"{scratch}/echo_ckpt"))
         _run(ingest.start_ingest(stream, f"{scratch}/ingest", f"{scratch}/ingest_ckpt"))
+        _run(stream_sync.start_admit(stream, SyncInputs.from_dir(spark, folder), f"{scratch}/admit",
+                                     f"{scratch}/admit_ckpt"))
     toggles = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/toggle").select("seq", "link_oid", "forwarded").collect())
     want = sorted(tuple(r) for r in jobs.toggle_updates(spark, folder).select("seq", "link_oid", "forwarded").collect())
     assert toggles == want
     echoes = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/echo").collect())
     want = sorted(tuple(r) for r in jobs.replay_comments(spark, folder).select("seq", "link_oid", "forwarded").collect())
     assert echoes == want
+    admitted = sorted(tuple(r) for r in stream_sync.admitted_creates(spark, f"{scratch}/admit").collect())
+    assert admitted == sorted(tuple(r) for r in jobs.first_creates(spark, folder).collect())
     events = ingest.ingested_events(spark, f"{scratch}/ingest")
     assert events.count() == len(LOG) and events.where("corrupt").select("seq").collect()[0][0] == 16
 

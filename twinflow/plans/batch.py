@@ -352,17 +352,26 @@ class SyncPlan:
         return K.insert_links(self.creates.select("seq", "side", "record_id"),
                               self.inputs.create_acks, self.state.links)
 
-    def next_state(self) -> SyncState:
+    def next_create_state(self) -> SyncState:
+        """The next state as far as creates change it: records claimed by
+        acknowledged creates and the creates admitted; links and last
+        comments pass through unchanged."""
         acked = self.acked_creates
         claims = (self.state.claims
                   .unionByName(acked.select("side", "record_id"))
                   .unionByName(acked.select(other_side(F.col("side")).alias("side"),
                                             F.col("target_id").alias("record_id")))
                   .distinct())
+        admitted = self.state.admitted.unionByName(self.first_creates.select("side", "record_id", "seq"))
+        return SyncState(links=self.state.links, claims=claims, last_texts=self.state.last_texts,
+                         admitted=admitted)
+
+    def next_state(self) -> SyncState:
+        """The state the next batch starts from."""
+        creates = self.next_create_state()
         batch_last = (self.linked_comments.groupBy("link_oid")
                       .agg(F.max_by("text", "seq").alias("text")))
         last_texts = (self.state.last_texts.join(batch_last, "link_oid", "left_anti")
                       .unionByName(batch_last))
-        admitted = self.state.admitted.unionByName(self.first_creates.select("side", "record_id", "seq"))
         flags = self.link_flags.select("link_oid", "issue_id", "ticket_id", "updated")
-        return SyncState(links=flags, claims=claims, last_texts=last_texts, admitted=admitted)
+        return SyncState(links=flags, claims=creates.claims, last_texts=last_texts, admitted=creates.admitted)
