@@ -278,22 +278,28 @@ class SyncPlan:
         return self._stage(marked.join(first, ["side", "record_id"], "left"), "create_decisions")
 
     def prepare(self) -> None:
-        """Store the shared tables, running independent branches side by side.
+        """Store the shared tables, each as soon as the tables it reads exist.
 
-        The attachment branch (references, lookups, gate) and the link
-        branch (facts, resolution, toggles, comment replay) only meet in
-        the outcomes; submitting them from two threads lets Spark schedule
-        both at once instead of leaving executors idle between small jobs.
+        The attachment branch (references, lookups, gate), the create
+        decisions, the link resolution and, after it, the toggles and the
+        comment replay do not depend on each other. Submitting each from its
+        own thread lets Spark run them at once instead of leaving executors
+        idle between small jobs.
         """
         if not self.materialize or "outcomes" in self.__dict__:
             return
         self.events
-        with ThreadPoolExecutor(2) as pool:
-            branches = [pool.submit(lambda: self.gate),
-                        pool.submit(lambda: (self.facts, self.resolved, self.toggles, self.replay))]
-            for branch in branches:
-                branch.result()
-        self.create_decisions
+        with ThreadPoolExecutor(6) as pool:
+            gate = pool.submit(lambda: self.gate)
+            facts = pool.submit(lambda: self.facts)
+            resolved = pool.submit(lambda: (facts.result(), self.resolved))
+            steps = [
+                pool.submit(lambda: (facts.result(), gate.result(), self.create_decisions)),
+                pool.submit(lambda: (resolved.result(), self.toggles)),
+                pool.submit(lambda: (resolved.result(), self.replay)),
+            ]
+            for step in steps:
+                step.result()
 
     @cached_property
     def outcomes(self) -> DataFrame:
