@@ -33,7 +33,7 @@ from twinflow.operators.skew import salted_join
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from twinflow.session import stage, stage_folder
+from twinflow.session import remove_folder, stage, stage_folder
 from twinflow.sources import log as L
 from twinflow.sources import snapshots as S
 from twinflow.sources.tables import SyncInputs
@@ -92,6 +92,13 @@ class SyncPlan:
         self.log = inputs.change_log if log is None else log
         self.run_id = uuid.uuid4().hex
 
+    def release(self) -> None:
+        """Delete the tables this plan stored. Call it only once nothing will
+        read the plan's DataFrames again, such as after a batch's outputs and
+        next state are written to tables of their own."""
+        if self.materialize:
+            remove_folder(self.spark, stage_folder(self.spark, self.run_id))
+
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialize:
             return df

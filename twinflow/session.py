@@ -72,6 +72,13 @@ def stage(df, folder: str):
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this library created, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage_folder(spark: SparkSession, run_id: str) -> str:
     """Folder of one run's intermediate tables, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/twinflow-stage/{run_id}"
