@@ -217,3 +217,15 @@ def test_command_counts_match_the_outbox(spark, folder):
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in jobs.command_counts(spark, folder).collect()}
     assert got == {k: (n, len(s)) for k, (n, s) in want.items()}
     assert got[("issue", "transition", "POST")] == (3, 3)
+
+
+def test_link_health_counts(spark, folder):
+    got = {r["link_oid"][0]: tuple(r)[3:] for r in jobs.link_health(spark, folder).collect()}
+    # link a: updates 1, 2, 3, 19, 20 (forwarded 1, 3, 20); comments 6, 7, 8, 9, 10 (echoes 6, 7)
+    assert got == {"a": (5, 3, 2, 5, 2), "b": (1, 0, 1, 0, 0), "c": (0, 0, 0, 0, 0), "d": (0, 0, 0, 0, 0)}
+
+
+def test_attachment_bytes_by_day(spark, folder):
+    rows = [tuple(r) for r in jobs.attachment_bytes_by_day(spark, folder).collect()]
+    # seq 3 sends the 2-byte ticket file to the issue; seq 15 sends 5 + 0 bytes to the ticket side
+    assert sorted(rows) == [(T0.date(), "issue", 1, 1, 2), (T0.date(), "ticket", 1, 2, 5)]

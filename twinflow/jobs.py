@@ -359,6 +359,18 @@ def command_counts(spark: SparkSession, base: str) -> DataFrame:
     return R.command_counts(flows.outbox(_plan(spark, base)))
 
 
+def link_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per link: updates forwarded or suppressed, comments forwarded or dropped as echoes."""
+    plan = _plan(spark, base)
+    return R.link_health(plan.state.links, plan.toggles, plan.replay)
+
+
+def attachment_bytes_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Files and bytes each side receives per day from forwarded events."""
+    plan = _plan(spark, base)
+    return R.attachment_bytes_by_day(plan.forwarded, plan.facts, plan.loaded_with_sizes)
+
+
 def incremental_sync_batches(spark: SparkSession, base: str, cuts: list[int] | None = None) -> DataFrame:
     """The sync run batch by batch over ``seq`` ranges split at ``cuts``.
 

@@ -100,3 +100,41 @@ def command_counts(outbox: DataFrame) -> DataFrame:
     return (outbox.groupBy("target_side", "op", "method")
             .agg(F.count(F.lit(1)).cast("long").alias("n_commands"),
                  F.count_distinct("seq").cast("long").alias("n_events")))
+
+
+def link_health(links: DataFrame, toggles: DataFrame, replay: DataFrame) -> DataFrame:
+    """Per link: updates forwarded and suppressed by the shared flag, and
+    comments forwarded and dropped as echoes, in one run.
+
+    A link with many suppressed updates but few comments is one where the
+    shared flag is likely dropping real edits rather than echoes.
+    """
+    updates = toggles.groupBy("link_oid").agg(
+        F.count(F.lit(1)).cast("long").alias("n_updates"),
+        F.count_if("forwarded").cast("long").alias("n_updates_forwarded"))
+    comments = replay.groupBy("link_oid").agg(
+        F.count(F.lit(1)).cast("long").alias("n_comments"),
+        F.count_if(~F.col("forwarded")).cast("long").alias("n_comment_echoes"))
+    zero = F.lit(0).cast("long")
+    return (links.select("link_oid", "ticket_id", "issue_id")
+            .join(updates, "link_oid", "left").join(comments, "link_oid", "left")
+            .select("link_oid", "ticket_id", "issue_id",
+                    F.coalesce("n_updates", zero).alias("n_updates"),
+                    F.coalesce("n_updates_forwarded", zero).alias("n_updates_forwarded"),
+                    (F.coalesce("n_updates", zero) - F.coalesce("n_updates_forwarded", zero))
+                    .alias("n_updates_suppressed"),
+                    F.coalesce("n_comments", zero).alias("n_comments"),
+                    F.coalesce("n_comment_echoes", zero).alias("n_comment_echoes")))
+
+
+def attachment_bytes_by_day(forwarded: DataFrame, facts: DataFrame, sized_refs: DataFrame) -> DataFrame:
+    """Files and bytes each side receives per UTC day from forwarded creates
+    and updates: ``day, target_side, n_events, n_files, n_bytes``."""
+    refs = (sized_refs.select("seq", "size")
+            .join(forwarded.where(F.col("kind").isin("create", "update")).select("seq", "side"), "seq")
+            .join(facts.select("seq", "ts"), "seq"))
+    return (refs.groupBy(utc_day(F.col("ts")).alias("day"),
+                         F.when(F.col("side") == "ticket", "issue").otherwise("ticket").alias("target_side"))
+            .agg(F.count_distinct("seq").cast("long").alias("n_events"),
+                 F.count(F.lit(1)).cast("long").alias("n_files"),
+                 F.sum("size").cast("long").alias("n_bytes")))
