@@ -394,3 +394,17 @@ LATE_EVENTS_REPORT = _with("""
 SELECT seq, ts, side, kind, CAST(floor((epoch_us(high) - epoch_us(ts)) / 1000000) AS BIGINT) AS lateness_seconds FROM (
   SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM log1)
 WHERE epoch_us(high) - epoch_us(ts) > CAST(3600000000 AS BIGINT)""")
+LINK_HEALTH = _with("""
+SELECT l.link_oid, l.ticket_id, l.issue_id, coalesce(u.n, 0) AS n_updates, coalesce(u.f, 0) AS n_updates_forwarded,
+  coalesce(u.n, 0) - coalesce(u.f, 0) AS n_updates_suppressed, coalesce(c.n, 0) AS n_comments,
+  coalesce(c.e, 0) AS n_comment_echoes
+FROM links l
+LEFT JOIN (SELECT link_oid, count(*) AS n, count(*) FILTER (WHERE forwarded) AS f FROM toggles GROUP BY link_oid) u
+  ON l.link_oid = u.link_oid
+LEFT JOIN (SELECT link_oid, count(*) AS n, count(*) FILTER (WHERE NOT forwarded) AS e FROM replay GROUP BY link_oid) c
+  ON l.link_oid = c.link_oid""")
+ATTACHMENT_BYTES_BY_DAY = _with("""
+SELECT CAST(timezone('UTC', v.ts) AS DATE) AS day, CASE WHEN f.side = 'ticket' THEN 'issue' ELSE 'ticket' END AS target_side,
+  count(DISTINCT l.seq) AS n_events, count(*) AS n_files, CAST(sum(l.size) AS BIGINT) AS n_bytes
+FROM loaded l JOIN forwarded f ON l.seq = f.seq JOIN log1 v ON l.seq = v.seq
+WHERE f.kind IN ('create', 'update') GROUP BY ALL""")
