@@ -107,8 +107,21 @@ class SyncPlan:
     # ------------------------------------------------------------- scans
     @cached_property
     def events(self) -> DataFrame:
-        """Typed distinct events without the raw payload (see :attr:`rejects`)."""
-        return self._stage(L.typed_events(self.log).drop("payload"), "events")
+        """Typed distinct events without the raw payload (see :attr:`rejects`),
+        with the two derived facts that decide outcomes.
+
+        ``content_ok``: a create or update has usable content (ticket: a
+        description text; issue: complete fields). ``text``: a comment's
+        text (ticket: extracted from HTML; issue: the body).
+        """
+        side, kind = F.col("side"), F.col("kind")
+        content_ok = F.when(kind.isin(*L.RECORD_KINDS), F.when(
+            side == "ticket", description_text(F.col("description")).isNotNull())
+            .otherwise(F.coalesce(F.col("complete"), F.lit(False))))
+        text = F.when(kind == "comment", F.when(side == "ticket", comment_text(F.col("comment")))
+                      .otherwise(F.col("body")))
+        typed = L.typed_events(self.log).drop("payload")
+        return self._stage(typed.select("*", content_ok.alias("content_ok"), text.alias("text")), "events")
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -155,20 +168,9 @@ class SyncPlan:
     # -------------------------------------------------------------- facts
     @cached_property
     def facts(self) -> DataFrame:
-        """Light per-event columns that decide outcomes, for every distinct seq.
-
-        ``content_ok``: a create or update has usable content (ticket: a
-        description text; issue: complete fields). ``text``: a comment's
-        text (ticket: extracted from HTML; issue: the body).
-        """
-        side, kind = F.col("side"), F.col("kind")
-        content_ok = F.when(kind.isin(*L.RECORD_KINDS), F.when(
-            side == "ticket", description_text(F.col("description")).isNotNull())
-            .otherwise(F.coalesce(F.col("complete"), F.lit(False))))
-        text = F.when(kind == "comment", F.when(side == "ticket", comment_text(F.col("comment")))
-                      .otherwise(F.col("body")))
-        return self._stage(self.events.select("seq", "ts", "side", "kind", "record_id", "corrupt",
-                                              content_ok.alias("content_ok"), text.alias("text")), "facts")
+        """Light per-event columns that decide outcomes, for every distinct
+        seq; a narrow read of the stored events."""
+        return self.events.select("seq", "ts", "side", "kind", "record_id", "corrupt", "content_ok", "text")
 
     @cached_property
     def gate_ok(self) -> DataFrame:
