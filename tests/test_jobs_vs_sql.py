@@ -21,3 +21,17 @@ def test_job_matches_sql(spark, data_dir, name):
 
 def test_every_statement_has_a_job():
     assert all(hasattr(jobs, name) for name in STATEMENTS)
+
+
+ODD = ["dedupe_change_log", "quarantine_corrupt_events", "scan_ticket_events", "scan_issue_events",
+       "scan_threads", "scan_target_attachments", "extract_ticket_attachments", "load_attachment_content",
+       "resolve_links", "duplicate_links_report", "event_outcomes", "sync_issue_creates"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_sql_on_dirty_rows(spark, name):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no table copy with nulls and repeated keys")
+    assert_same(getattr(jobs, name)(spark, folder), duck_for(folder).sql(STATEMENTS[name]))
