@@ -172,13 +172,19 @@ def normalize_file_names(spark: SparkSession, base: str) -> DataFrame:
         A.explode_issue_attachments(L.scan_issue_events(log)))
 
 
+def _lookup_plan(spark: SparkSession, base: str) -> SyncPlan:
+    # The ticket and issue references read disjoint rows of the log, so one
+    # pipelined job parses every payload once; nothing is worth storing.
+    return SyncPlan(SyncInputs.from_dir(spark, base), materialize=False)
+
+
 def load_attachment_content(spark: SparkSession, base: str) -> DataFrame:
-    plan = _plan(spark, base)
+    plan = _lookup_plan(spark, base)
     return plan.loaded_with_sizes.select("seq", "pos", "side", "blob_key", "found", "size")
 
 
 def missing_blobs_report(spark: SparkSession, base: str) -> DataFrame:
-    return A.missing_blobs_report(_plan(spark, base).loaded)
+    return A.missing_blobs_report(_lookup_plan(spark, base).loaded)
 
 
 def gate_on_attachments(spark: SparkSession, base: str) -> DataFrame:
