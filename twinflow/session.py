@@ -7,13 +7,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: UTC days, adaptive execution with skew-join
-# splitting and partition coalescing, and no web UI.
+# splitting and partition coalescing, no web UI, and JSON parsing that
+# accepts repeated keys.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A payload that repeats a key is still valid JSON; without this, parsing
+    # it fails and the event would be quarantined as corrupt.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
