@@ -1,0 +1 @@
+"""Lets the tests import their helpers by name from this folder."""
