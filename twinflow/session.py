@@ -46,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         jsc = spark.sparkContext._jsc.sc()
         opt = jsc.getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
         root = tempfile.mkdtemp(prefix="twinflow-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not root:
