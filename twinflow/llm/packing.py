@@ -88,8 +88,10 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
 
 
-#: One per Python worker, which Spark uses for many tasks.
-encoder = lru_cache(1)(WordEncoder)
+@lru_cache(1)
+def encoder(tokenizer_file: str) -> WordEncoder:
+    """One per Python worker, which Spark uses for many tasks."""
+    return WordEncoder(tokenizer_file)
 
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
