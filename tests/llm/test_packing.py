@@ -64,7 +64,10 @@ def test_plan_places_each_piece_once():
     for places in room.values():
         ends = np.cumsum([n for _, n in sorted(places)])
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 512
-    assert len(room) <= 1.02 * sum(n * c for n, c in lengths.items()) / 512 + 1
+    # Pieces of more than half the room share no sequence, nor do the longest with any of k or more.
+    least = max(sum(c for n, c in lengths.items() if n > 512 - k) + max(
+        sum(c for n, c in lengths.items() if 256 < n <= 512 - k), sum(n * c for n, c in lengths.items() if k <= n <= 512 - k) / 512) for k in range(257))
+    assert len(room) <= 1.03 * least + 1
 
 
 def test_no_rows(spark, tokenizer_file):

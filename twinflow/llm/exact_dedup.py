@@ -43,31 +43,39 @@ def merge_filters(filters: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndar
     return prints[first], np.add.reduceat(counts, first)
 
 
-_FILTER = "slice int, quotients binary, runs binary, remainders binary, counts binary"
+def filter_rows(prints: np.ndarray, counts: np.ndarray, slices: int) -> pa.RecordBatch:
+    """One partition's filter as rows, one for each of ``slices`` ranges of quotients."""
+    cuts = ((np.arange(slices + 1) << QUOTIENT_BITS) // slices) << REMAINDER_BITS
+    ends = np.searchsorted(prints, cuts)
+    rows = [(i, *pack_filter(prints[a:b], counts[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))],
+                                      ["slice", "quotients", "runs", "remainders", "counts"])
 
 
-def repeated_fingerprints(prints: DataFrame, slices: int) -> DataFrame:
-    """``(fingerprint)``: those that ``prints`` holds more than once.
+def merged_counts(filters: DataFrame, least: int = 1) -> DataFrame:
+    """``(fingerprint, times)`` of all partitions' filters together, from ``least`` times on.
 
-    Every partition builds one filter and sends it in ``slices`` ranges of
-    quotients. A range's filters merge in one task, so a fingerprint that a
-    third of all rows share arrives there once per partition.
+    A range's filters merge in one task. A fingerprint that a third of all rows
+    share arrives there once per partition.
     """
+    def merge(table: pa.Table) -> pa.Table:
+        prints, counts = merge_filters([unpack_filter(*row) for row in zip(*(c.to_pylist() for c in table.columns[1:]))])
+        return pa.table({"fingerprint": prints[counts >= least], "times": counts[counts >= least]})
+
+    return filters.groupBy("slice").applyInArrow(merge, "fingerprint long, times long")
+
+
+FILTER = "slice int, quotients binary, runs binary, remainders binary, counts binary"
+
+
+def repeated_fingerprints(prints: DataFrame, slices: int) -> DataFrame:
+    """``(fingerprint)``: those that ``prints`` holds more than once."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.unique(b.column(0).to_numpy(), return_counts=True) for b in batches if b.num_rows]
         if parts:
-            prints, counts = merge_filters(parts)
-            cuts = ((np.arange(slices + 1) << QUOTIENT_BITS) // slices) << REMAINDER_BITS
-            ends = np.searchsorted(prints, cuts)
-            rows = [(i, *pack_filter(prints[a:b], counts[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))],
-                                             ["slice", "quotients", "runs", "remainders", "counts"])
-
-    def merge(table: pa.Table) -> pa.Table:
-        prints, counts = merge_filters([unpack_filter(*row) for row in zip(*(c.to_pylist() for c in table.columns[1:]))])
-        return pa.table({"fingerprint": prints[counts > 1]})
+            yield filter_rows(*merge_filters(parts), slices)
 
-    return prints.mapInArrow(build, _FILTER).groupBy("slice").applyInArrow(merge, "fingerprint long")
+    return merged_counts(prints.mapInArrow(build, FILTER), least=2).select("fingerprint")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import re
 import struct
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -189,7 +189,7 @@ class _Plan:
             count -= filled * each
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, unit: int = 16) -> dict[str, np.ndarray]:
+def plan_sequences(histogram: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
     """Where the r-th piece of each length goes, as runs of ranks.
 
     ``histogram``: pieces per length, 1 to ``capacity``. Rows of the result,
@@ -202,36 +202,39 @@ def plan_sequences(histogram: dict[int, int], capacity: int, unit: int = 16) ->
     plan = _Plan(capacity)
     if capacity in left:
         plan.add(left.pop(capacity), ((capacity, 1),), 0)
+    unit = max(1, capacity // 256)
     classes = capacity // unit
     demand = np.zeros(classes, np.int64)
     for length, count in left.items():
         demand[min(-(-length // unit), classes) - 1] += count
     demand[:4] = 0  # the shortest pieces are worth more as filling
-    members = defaultdict(list)
-    for length in sorted(left):
-        members[-(-length // unit) - 1].append(length)
+    ready = sorted(left)  # lengths that still have pieces
+
+    def longest(most: int) -> int | None:
+        """The longest piece left of at most ``most`` tokens."""
+        at = bisect_right(ready, most)
+        return ready[at - 1] if at else None
+
     for config, amount in sorted(solve_configurations(demand), key=lambda c: -c[1]) if demand.any() else []:
+        slots = np.repeat(np.arange(1, classes + 1), config)[::-1] * unit
         times = int(amount)
         while times:  # one run for as long as the same exact lengths last
-            content, room, run = [], capacity, times
-            for k in np.flatnonzero(config):
-                while members[k] and left[members[k][-1]] < config[k]:
-                    if len(members[k]) == 1 or left[members[k][-1]]:
-                        break
-                    members[k].pop()
-                if members[k] and (each := min(int(config[k]), left[members[k][-1]])):
-                    length = members[k][-1]
-                    content.append((length, each))
-                    room -= each * length
-                    run = min(run, left[length] // each)
-            if not content:
+            content, room = defaultdict(int), capacity
+            for at, slot in enumerate(slots, 1):
+                # Room that rounding up left goes to the last piece.
+                length = longest(room if at == len(slots) else min(slot, room))
+                if length and left[length] > content[length]:
+                    content[length] += 1
+                    room -= length
+            content = {length: each for length, each in content.items() if each}
+            if not content or room > unit:  # its pieces have gone; the rest is left to the best fit
                 break
-            for length, each in content:
+            run = min(times, *(left[length] // each for length, each in content.items()))
+            for length, each in content.items():
                 left[length] -= run * each
-            for k in np.flatnonzero(config):
-                while members[k] and not left[members[k][-1]]:
-                    members[k].pop()
-            plan.add(run, tuple(content), room)
+                if not left[length]:
+                    ready.remove(length)
+            plan.add(run, tuple(content.items()), room)
             times -= run
     for length in sorted(left, reverse=True):
         plan.fit(length, left[length])

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinflow.llm.common import read_table
-from twinflow.llm import exact_dedup, packing, simhash
+from twinflow.llm import decontaminate, exact_dedup, line_dedup, packing, personal_data, simhash, suffix_tree_lm, toxicity
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -28,3 +29,36 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and its group of documents at most 4 bits apart."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, with labels of a third of the documents held out from training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.toxicity(docs, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the item and where it begins."""
+    items = decontaminate.as_questions(read_table(spark, folder, "benchmark"))
+    return decontaminate.leaks(read_table(spark, folder, "documents"), items)
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without later copies of repeated runs of lines."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, min_words=50)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's e-mail and IP addresses, card and phone numbers, and identifiers found by context."""
+    return personal_data.personal_data(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by models that a fifth of the documents did not train."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = suffix_tree_lm.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

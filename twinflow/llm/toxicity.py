@@ -149,13 +149,15 @@ def features(text: str, lexicon: dict[str, float], automaton: LexiconAutomaton,
     return [1.0, *(np.log1p(sums[name]) for name in FEATURES[1:])]
 
 
-def learn_lexicon(labelled: DataFrame, min_documents: int = 3, min_evidence: float = 2.0, size: int = 5000) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, min_documents: int = 3, min_evidence: float = 1.5, size: int = 5000) -> dict[str, float]:
     """Words and stems that toxic documents have far more often than others.
 
     ``labelled`` has ``text`` and ``toxic``. Evidence is the logarithm of how many
-    times likelier a toxic document is to have the entry, less one standard
-    error. A stem is kept only where it covers more than a longer entry.
+    times likelier a toxic document is to have the entry, less two standard
+    errors. Copies of a text count once. A stem is kept only where it covers
+    more than one word does.
     """
+    labelled = labelled.select("text", "toxic").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), 1))
     stems = F.flatten(F.transform(words, lambda w: F.array(*[
         F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEM_LETTERS])))
@@ -167,19 +169,18 @@ def learn_lexicon(labelled: DataFrame, min_documents: int = 3, min_evidence: flo
               .agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).where(F.col("t") >= min_documents))
     clean = F.col("n") - F.col("t")
     evidence = (F.log((F.col("t") + 0.5) / (totals["t"] + 1)) - F.log((clean + 0.5) / (totals["c"] + 1))
-                - F.sqrt(1 / (F.col("t") + 0.5) + F.lit(1 / (totals["c"] + 1))))
+                - 2 * F.sqrt(1 / (F.col("t") + 0.5) + 1 / (clean + 0.5)))
     best = (counts.select("entry", "t", evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
             .orderBy(F.desc(F.col("evidence") * F.sqrt("t")), "entry").limit(size).collect())
     found = {r["entry"]: (r["t"], r["evidence"]) for r in best}
 
-    def covered(entry: str) -> bool:
-        """Another entry says the same: a shorter stem, or a word that is all a stem covers."""
-        text = entry.removesuffix("*")
-        shorter = any(text[:n] + "*" in found for n in range(1, len(text)))
-        return shorter or entry != text and any(
-            not w.endswith("*") and w.startswith(text) and t >= 0.9 * found[entry][0] for w, (t, _) in found.items())
+    def one_word(stem: str) -> bool:
+        """A single word makes up nearly all that the stem covers."""
+        return any(not w.endswith("*") and w.startswith(stem[:-1]) and t >= 0.9 * found[stem][0] for w, (t, _) in found.items())
 
-    return {entry: float(evidence) for entry, (_, evidence) in found.items() if not covered(entry)}
+    stems = {e for e in found if e.endswith("*") and not one_word(e)}
+    return {e: float(evidence) for e, (_, evidence) in found.items()
+            if (e in stems or not e.endswith("*")) and not any(e[:n] + "*" in stems for n in range(1, len(e.rstrip("*"))))}
 
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, rounds: int = 40) -> np.ndarray:
