@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinflow.llm.common import read_table
-from twinflow.llm import decontaminate, exact_dedup, line_dedup, packing, personal_data, simhash, suffix_tree_lm, toxicity
+from twinflow.llm import decontaminate, exact_dedup, line_dedup, packing, personal_data, simhash, suffix_dedup, suffix_tree_lm, toxicity
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -62,3 +62,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = suffix_tree_lm.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    return suffix_dedup.remove_repeated_strings(read_table(spark, folder, "documents"), length=200).drop("kept")
