@@ -27,7 +27,7 @@ def plain(texts: dict[int, bytes], length: int) -> dict[int, tuple]:
     return result
 
 
-@pytest.mark.parametrize("run", [40_000, 150])
+@pytest.mark.parametrize("run", [100_000, 150])
 def test_repeated_strings_go(spark, monkeypatch, run):
     monkeypatch.setattr(suffix_dedup, "RUN", run)
     rng = random.Random(run)

@@ -26,7 +26,7 @@ from twinflow.llm.common import by_text_size, stored, texts_of
 #: Bytes of a gram: a power of two.
 GRAM = 64
 #: Suffixes of one sorted run.
-RUN = 40_000
+RUN = 100_000
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -152,7 +152,8 @@ def repeated_suffixes(docs: DataFrame, length: int, slices: int) -> DataFrame:
             shared, _ = front_code(strings[own])
             new = shared < length
             distinct, rest = front_code(strings[own[new]])
-            rows.append((run, int(part), distinct.tobytes(), rest, np.diff(np.append(np.flatnonzero(new), len(own))).astype("<u4").tobytes(),
+            # Strings from neighbouring places overlap, so what is sent packs well.
+            rows.append((run, int(part), distinct.tobytes(), pa.compress(rest, "zstd", asbytes=True), np.diff(np.append(np.flatnonzero(new), len(own))).astype("<u4").tobytes(),
                          ids[own].tobytes(), starts[own].astype("<i8").tobytes()))
         kinds = [pa.string(), pa.int32(), *[pa.binary()] * 5]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["run", "slice", "shared", "rest", "times", "ids", "starts"])
@@ -160,8 +161,9 @@ def repeated_suffixes(docs: DataFrame, length: int, slices: int) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         shared = [np.frombuffer(s, "<u4") for s in table["shared"].to_pylist()]
         found = [np.frombuffer(t, "<u4") > 1 for t in table["times"].to_pylist()]
+        rests = [pa.decompress(r, int(length * len(s) - s.sum()), "zstd", asbytes=True) for r, s in zip(table["rest"].to_pylist(), shared)]
         before = None
-        for run, place, same in merge_runs(list(zip(shared, table["rest"].to_pylist())), length):
+        for run, place, same in merge_runs(list(zip(shared, rests)), length):
             if same == length:
                 found[run][place] = found[before[0]][before[1]] = True
             before = run, place
