@@ -1,12 +1,14 @@
 """Anchor extraction from ticket description HTML, without a DOM.
 
 Comments and scripts are removed first so that anchors inside them do not
-count; every remaining ``<a ...>...</a>`` is one reference, in document
+count; every remaining ``<a ...>`` is one reference, in document
 order.
 """
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ from twinflow.functions.text import remove_ws
 
 COMMENT_PATTERN = "(?s)<!--.*?(?:-->|\\z)"
 SCRIPT_PATTERN = "(?is)<script\\b.*?(?:</script\\s*>|\\z)"
-ANCHOR_PATTERN = "(?is)<a(?:\\s[^>]*)?>.*?</a\\s*>"
-HREF_DQ_PATTERN = "(?is)^<a\\s[^>]*?\\bhref\\s*=\\s*\"([^\"]*)\""
-HREF_SQ_PATTERN = "(?is)^<a\\s[^>]*?\\bhref\\s*=\\s*'([^']*)'"
-INNER_PATTERN = "(?is)^<a(?:\\s[^>]*)?>(.*)</a\\s*>$"
-# Named character references that occur in attribute values.
-NAMED_ENTITIES = [("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"),
-                  ("&nbsp;", "\u00a0")]
+# A quoted value is one unit, so a ">" or "href=" inside it ends or begins nothing.
+_OPEN_TAG = r"""<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)?>"""
+# An anchor without an end tag ends where the next one begins, or with the text.
+ANCHOR_PATTERN = rf"(?is){_OPEN_TAG}.*?(?=</a\s*>|<a[\s>]|\z)"
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"']++)"""
+HREF_PATTERN = rf"""(?is)^<a(?:\s++(?!href\s*=)[^\s=>]++(?:\s*+=\s*+{_VALUE})?+)*+\s++href\s*+=\s*+("[^"]*+"|'[^']*+')"""
+INNER_PATTERN = rf"(?is)^{_OPEN_TAG}(.*)$"
 
 
 def strip_hidden(html: Column) -> Column:
@@ -36,31 +38,27 @@ def anchors(html: Column) -> Column:
 def decode_entities(c: Column) -> Column:
     """Decode character references in an attribute value.
 
-    Numeric references (``&#39;``, ``&#x2F;``) are decoded by code point;
-    ``&amp;`` goes last so that ``&amp;lt;`` stays ``&lt;``.
+    Named references are those of HTML; numeric ones (``&#39;``, ``&#x2F;``) go by code
+    point, with U+FFFD for those that name no character. Each reference is
+    decoded once, so ``&amp;lt;`` becomes ``&lt;``.
     """
-    out = c
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    # Numeric references: split around them and decode each piece's prefix.
-    out = F.when(out.rlike("&#[0-9]+;|&#[xX][0-9a-fA-F]+;"), _decode_numeric(out)).otherwise(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
-
-
-def _decode_numeric(c: Column) -> Column:
-    # Each piece after a split on "&#" starts with the rest of one reference.
-    parts = F.split(c, "&#")
+    # Each piece after a split on "&" starts with the rest of one reference.
+    parts = F.split(c, "&")
+    named = F.create_map(*[F.lit(x) for name, text in html5.items() if name.endswith(";") for x in (name[:-1], text)])
 
     def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, "^([0-9]{1,7});", 1)
-        hexa = F.regexp_extract(p, "^[xX]([0-9a-fA-F]{1,6});", 1)
-        code = F.when(dec != "", dec.cast("int")).when(hexa != "", F.conv(hexa, 16, 10).cast("int"))
-        valid = code.isNotNull() & (code > 0) & (code < 0x110000)
-        tail = F.regexp_replace(p, "^(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", "")
-        return F.when(valid, F.concat(_code_point(code), tail)).otherwise(F.concat(F.lit("&#"), p))
+        digits = F.regexp_extract(p, "^#0*([0-9]*);", 1)
+        hexa = F.regexp_extract(p, "^#[xX]0*([0-9a-fA-F]*);", 1)
+        # Longer numbers than these are beyond the last code point.
+        code = (F.when(p.rlike("^#[0-9]+;"), F.when(F.length(digits) > 7, 0).when(digits == "", 0).otherwise(digits.try_cast("int")))
+                .when(p.rlike("^#[xX][0-9a-fA-F]+;"), F.when(F.length(hexa) > 6, 0).when(hexa == "", 0).otherwise(F.conv(hexa, 16, 10).try_cast("int"))))
+        valid = (code > 0) & (code < 0x110000) & ~code.between(0xD800, 0xDFFF)
+        text = F.when(code.isNotNull(), _code_point(F.when(valid, code).otherwise(0xFFFD))).otherwise(
+            F.try_element_at(named, F.regexp_extract(p, "^([A-Za-z][A-Za-z0-9]*);", 1)))
+        return F.when(text.isNull(), F.concat(F.lit("&"), p)).otherwise(F.concat(text, F.regexp_replace(p, "^[^;]*;", "")))
 
-    rest = F.slice(parts, 2, F.size(parts))
-    return F.concat(F.element_at(parts, 1), F.array_join(F.transform(rest, piece), ""))
+    decoded = F.concat(F.element_at(parts, 1), F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), piece), ""))
+    return F.when(c.contains("&"), decoded).otherwise(c)
 
 
 def _code_point(code: Column) -> Column:
@@ -79,12 +77,9 @@ def _code_point(code: Column) -> Column:
 
 
 def href(anchor: Column) -> Column:
-    """The decoded ``href`` value of an anchor, single- or double-quoted."""
-    dq = F.regexp_extract(anchor, HREF_DQ_PATTERN, 1)
-    sq = F.regexp_extract(anchor, HREF_SQ_PATTERN, 1)
-    raw = (F.when(anchor.rlike(HREF_DQ_PATTERN), dq)
-           .when(anchor.rlike(HREF_SQ_PATTERN), sq))
-    return decode_entities(raw)
+    """The decoded, quoted ``href`` value of an anchor; NULL without one."""
+    value = F.regexp_extract(anchor, HREF_PATTERN, 1)
+    return decode_entities(F.when(value != "", F.regexp_replace(value, """^["']|["']$""", "")))
 
 
 def attachment_id(href_value: Column) -> Column:

@@ -11,12 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Variant type names of JSON integers; a record ID is a string or an integer.
+# Short decimals are numbers written with a fraction, such as 5.0.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL(38,0)"]
 
 
 def parse(payload: Column) -> Column:
-    """Payload text to VARIANT; NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(payload)
+    """Payload text to VARIANT; NULL when it is NULL or not one valid JSON value.
+
+    The parser stops after the first value. As the only element of an array,
+    a value can be followed by nothing but ``]``; where that might be the case,
+    it must also parse as the only member of an object.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    value = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    return F.when(~payload.rlike(r"[}\]\"0-9a-z]\s*\]\s*\S*\s*$") | member.isNotNull(), value)
 
 
 def node(v: Column, path: str) -> Column:
@@ -41,12 +50,16 @@ def is_array(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>").isNotNull()
 
 
-def text(v: Column, path: str) -> Column:
+def text(v: Column, path: str, source: Column | None = None) -> Column:
     """Text at a path: a JSON string as is, any other value as its JSON text.
 
-    Missing keys and JSON null give NULL.
+    Missing keys and JSON null give NULL. ``source`` is the JSON that ``v`` came
+    from; with it, objects keep the order of their keys.
     """
-    return F.try_variant_get(v, path, "string")
+    value = F.try_variant_get(v, path, "string")
+    if source is None:
+        return value
+    return F.when(is_object(v, path) | is_array(v, path), F.get_json_object(source, path)).otherwise(value)
 
 
 def record_id(v: Column, path: str) -> Column:
@@ -54,6 +67,6 @@ def record_id(v: Column, path: str) -> Column:
     n = node(v, path)
     t = type_of(n)
     value = F.when(t == "STRING", F.try_variant_get(n, "$", "string")).when(
-        t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"),
+        t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\((?:19|[23]\d),0\)$"),
         F.try_variant_get(n, "$", "string"))
     return F.when(value != "", value)

@@ -344,6 +344,16 @@ def sync_all(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reports
+def pending_creates_report(spark: SparkSession, base: str) -> DataFrame:
+    """Forwarded creates without an acknowledgement, with their age, to spot stuck remote writes."""
+    return R.pending_creates_report(create_ack_status(spark, base), _log(spark, base))
+
+
+def status_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each record's stays in a status, with the time spent in each."""
+    return R.status_history(_log(spark, base))
+
+
 def event_volume_by_day(spark: SparkSession, base: str) -> DataFrame:
     return R.event_volume_by_day(_log(spark, base))
 
@@ -386,6 +396,5 @@ def incremental_sync_batches(spark: SparkSession, base: str, cuts: list[int] | N
     inputs = SyncInputs.from_dir(spark, base)
     if cuts is None:
         cuts = [int(x) for x in inputs.change_log.approxQuantile("seq", [1 / 3, 2 / 3], 0.001)]
-    tag = "-".join(str(c) for c in sorted(set(cuts))) or "whole"
-    root = f"{sinks.default_output_root(spark, base)}/incremental/{tag}"
+    root = f"{sinks.default_output_root(spark, base)}/incremental"
     return incremental_sync(inputs, cuts, root)

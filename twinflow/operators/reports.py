@@ -19,12 +19,11 @@ def utc_day(ts: Column) -> Column:
 def event_volume_by_day(log: DataFrame) -> DataFrame:
     """Per (day, side, kind): rows delivered, distinct offsets, corrupt offsets.
 
-    One aggregation counts the copies of each offset; the payload is typed
-    only to flag corrupt ones, once per offset.
+    The payload is typed only to flag corrupt offsets and is never shuffled;
+    one aggregation counts the copies of each offset.
     """
-    per_seq = (log.groupBy("seq", "ts", "side", "kind", "payload")
-               .agg(F.count(F.lit(1)).alias("copies")))
-    typed = L.type_payloads(per_seq)
+    typed = (L.type_payloads(log).groupBy("seq", "ts", "side", "kind", "corrupt")
+             .agg(F.count(F.lit(1)).alias("copies")))
     return (typed.groupBy(utc_day(F.col("ts")).alias("day"), "side", "kind")
             .agg(F.sum("copies").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).cast("long").alias("n_events"),
@@ -32,7 +31,9 @@ def event_volume_by_day(log: DataFrame) -> DataFrame:
 
 
 def _records(log: DataFrame) -> DataFrame:
-    return L.valid_events(log).select("seq", "ts", "side", "kind", "record_id")
+    # Typed before repeats are dropped, so that no payload is shuffled.
+    return (L.type_payloads(log).where(~F.col("corrupt"))
+            .select("seq", "ts", "side", "kind", "record_id").distinct())
 
 
 def busiest_records(log: DataFrame, k: int = 20) -> DataFrame:
@@ -57,7 +58,7 @@ def late_events_report(log: DataFrame, threshold_seconds: int = 3600,
                        seq_bucket_width: int = 1 << 20) -> DataFrame:
     """Offsets whose ``ts`` is more than the threshold behind the largest
     ``ts`` of all earlier offsets; arrival (``seq``) order decides."""
-    rows = L.dedupe_change_log(log).select("seq", "ts", "side", "kind")
+    rows = log.select("seq", "ts", "side", "kind").distinct()
     with_high = running_max_before(rows, "seq", "ts", seq_bucket_width, out="high")
     lag_us = F.unix_micros("high") - F.unix_micros("ts")
     return (with_high.where(lag_us > F.lit(threshold_seconds * 1_000_000))
@@ -94,6 +95,42 @@ def create_ack_status(first_creates: DataFrame, acks: DataFrame) -> DataFrame:
                          F.coalesce("n_acks", F.lit(0)).cast("long").alias("n_acks"))
 
 
+def pending_creates_report(ack_status: DataFrame, log: DataFrame) -> DataFrame:
+    """Pending creates with their time stamp and age against the log's latest one."""
+    latest = log.agg(F.max("ts").alias("latest"))  # one row
+    sent = log.select("seq", "ts").distinct()
+    age = F.floor((F.unix_micros("latest") - F.unix_micros("ts")) / 1_000_000).cast("long")
+    return (ack_status.where(F.col("status") == "pending").select("seq", "side", "record_id").join(sent, "seq")
+            .join(F.broadcast(latest), F.lit(True)).select("seq", "side", "record_id", "ts", age.alias("age_seconds")))
+
+
+def status_history(log: DataFrame) -> DataFrame:
+    """One row per stay of a record in a status, numbered by time.
+
+    Events go by ``ts``, then ``seq``, so late arrivals take their place. Equal
+    neighbours form one stay; the last stay has no end. Only changes of status
+    are numbered, and neighbours are found in ranges of time, so a record with
+    much of the log is not one task.
+    """
+    status = F.when(F.col("side") == "ticket", F.col("status")).otherwise(F.col("status_name"))
+    events = (L.type_payloads(log).where(~F.col("corrupt") & F.col("kind").isin(*L.RECORD_KINDS))
+              .select("side", "record_id", "seq", F.struct(F.unix_micros("ts").alias("at"), "seq").alias("place"), "ts", status.alias("status"))
+              .where(F.col("status").isNotNull()).distinct())
+    day = F.floor(F.col("place.at") / 86_400_000_000)
+    own = Window.partitionBy("side", "record_id", "day").orderBy("place")
+    ranges = events.withColumn("day", day)
+    ends = ranges.groupBy("side", "record_id", "day").agg(F.max_by("status", "place").alias("final"))
+    earlier = ends.select("side", "record_id", "day", F.lag("final").over(Window.partitionBy("side", "record_id").orderBy("day")).alias("carried"))
+    changes = (ranges.join(earlier, ["side", "record_id", "day"])
+               .withColumn("previous", F.coalesce(F.lag("status").over(own), "carried"))
+               .where(F.col("previous").isNull() | (F.col("previous") != F.col("status"))))
+    record = Window.partitionBy("side", "record_id").orderBy("place")
+    left = F.lead("ts").over(record)
+    seconds = F.floor((F.unix_micros(left) - F.unix_micros("ts")) / 1_000_000).cast("long")
+    return changes.select("side", "record_id", F.row_number().over(record).cast("int").alias("n"), "status",
+                          F.col("ts").alias("entered_at"), left.alias("left_at"), seconds.alias("seconds"))
+
+
 def command_counts(outbox: DataFrame) -> DataFrame:
     """Remote writes per (target_side, op, method): the calls one run makes,
     and how many events they serve."""

@@ -20,7 +20,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     """Keys with at least ``min_rows`` rows, as ``keys`` plus ``_hot``.
 
     The count combines map-side. At most ``rows / min_rows`` keys qualify,
-    so the result is small by construction and safe to broadcast.
+    so the result is small; adaptive execution broadcasts it if its size allows.
     """
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= min_rows).select(*keys, F.lit(True).alias(_HOT)))
@@ -36,7 +36,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     ``left``, ``left_semi`` and ``left_anti``.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(big, keys, min_rows))
+    hot = hot_keys(big, keys, min_rows)
     salted_big = (big.join(hot, keys, "left")
                   .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(spread_by), F.lit(salts)))
                               .otherwise(F.lit(0).cast("long")))

@@ -71,10 +71,10 @@ def type_payloads(rows: DataFrame) -> DataFrame:
     is_issue_comment = (side == "issue") & (kind == "comment")
 
     def ticket(field: str) -> Column:
-        return F.when(is_ticket, J.text(v, f"$.freshdesk_webhook.{field}"))
+        return F.when(is_ticket, J.text(v, f"$.freshdesk_webhook.{field}", F.col("payload")))
 
     def issue(path: str) -> Column:
-        return F.when(is_issue_record, J.text(v, path))
+        return F.when(is_issue_record, J.text(v, path, F.col("payload")))
 
     record_id = (F.when(is_ticket, J.record_id(v, "$.freshdesk_webhook.id_numeric"))
                  .when(is_issue_record, J.record_id(v, "$.id"))
@@ -87,8 +87,8 @@ def type_payloads(rows: DataFrame) -> DataFrame:
         record_id.alias("record_id"),
         record_id.isNull().alias("corrupt"),
         ticket("ticket_subject").alias("subject"),
-        F.when(is_ticket, J.text(v, "$.freshdesk_webhook.ticket_description"))
-        .when(is_issue_record, J.text(v, "$.fields.description")).alias("description"),
+        F.when(is_ticket, J.text(v, "$.freshdesk_webhook.ticket_description", F.col("payload")))
+        .when(is_issue_record, J.text(v, "$.fields.description", F.col("payload"))).alias("description"),
         ticket("ticket_status").alias("status"),
         ticket("ticket_priority").alias("priority"),
         ticket("ticket_latest_public_comment").alias("comment"),
@@ -98,7 +98,7 @@ def type_payloads(rows: DataFrame) -> DataFrame:
         issue("$.fields.status.name").alias("status_name"),
         F.when(is_issue_record, _issue_attachments(v)).alias("attachments"),
         F.when(is_issue_record, complete).alias("complete"),
-        F.when(is_issue_comment, J.text(v, "$.comment.body")).alias("body"),
+        F.when(is_issue_comment, J.text(v, "$.comment.body", F.col("payload"))).alias("body"),
     ).drop("_v")
 
 

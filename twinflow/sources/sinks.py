@@ -7,6 +7,7 @@ write replaces only its own partition; nothing is merged in place.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,16 @@ from twinflow.session import checkpoint_root
 
 
 def default_output_root(spark: SparkSession, base: str) -> str:
-    """A run folder below the shared checkpoint folder, fixed per input folder
-    so that re-running over the same inputs rewrites the same tables."""
+    """A new run folder below the shared checkpoint folder, named after the
+    input folder. Runs don't share tables, so results returned earlier stay."""
     digest = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/twinflow/{digest}"
+    return f"{checkpoint_root(spark)}/twinflow/{digest}/{uuid.uuid4().hex}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Replace partition ``batch_id=N`` of the table at ``path`` and return
-    that partition as written."""
-    (df.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    that partition as written. Without rows the partition becomes empty."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return read_batch(df.sparkSession, path, batch_id, df.schema)
 
 

@@ -10,7 +10,12 @@ from twinflow import schemas
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one input table stored as Parquet at ``path``."""
+    """Read one input table stored as Parquet at ``path``.
+
+    Payloads may repeat a JSON key, which is valid; the session is told to
+    parse them.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
