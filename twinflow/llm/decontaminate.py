@@ -24,7 +24,7 @@ WORD = re.compile(r"\w+")
 #: BM25's saturation and length weights.
 K1, B = 1.2, 0.75
 #: Items per block of a posting list.
-BLOCK = 16
+BLOCK = 4
 
 
 class ItemIndex:
@@ -57,9 +57,14 @@ class ItemIndex:
             np.maximum.at(self.block_max[term], np.array(self.docs[term]) // BLOCK, self.scores[term])
         self.term_max = self.block_max.max(axis=1)
 
-    def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-        """All items that score ``threshold`` or more for the distinct ``terms`` (block-max WAND)."""
-        cursors = [[self.docs[t][0], 0, t] for t in terms if self.docs[t]]
+    def search(self, terms: list[int], threshold: float, first: int = 0, end: int | None = None) -> list[tuple[int, float]]:
+        """All items that score ``threshold`` or more for the distinct ``terms`` (block-max WAND).
+
+        Only items from ``first`` up to ``end`` are looked at.
+        """
+        end = len(self.items) if end is None else end
+        starts = [(t, bisect_left(self.docs[t], first)) for t in terms]
+        cursors = [[self.docs[t][at], at, t] for t, at in starts if at < len(self.docs[t]) and self.docs[t][at] < end]
         found = []
         while cursors:
             cursors.sort()
@@ -87,7 +92,7 @@ class ItemIndex:
                 if cursor[0] < goal:
                     docs = self.docs[cursor[2]]
                     cursor[1] = bisect_left(docs, goal, cursor[1])
-                    cursor[0] = docs[cursor[1]] if cursor[1] < len(docs) else -1
+                    cursor[0] = docs[cursor[1]] if cursor[1] < len(docs) and docs[cursor[1]] < end else -1
             cursors = [c for c in cursors if c[0] >= 0]
         return found
 
@@ -118,13 +123,18 @@ def leaks_in(words: list[str], index: ItemIndex, threshold: float, overlap: floa
     terms = np.fromiter((index.vocabulary.get(w, 0) for w in words), np.int64, len(words))
     starts = np.arange(0, len(words), step)
     # Upper bounds of all passages and blocks at once; only few passages need a search.
-    sums = np.add.reduceat(index.block_max[terms], starts, axis=0)
-    sums[:-1] += sums[1:].copy()
+    bounds = np.zeros((len(starts), index.block_max.shape[1]), np.float32)
+    for first in (0, 1) if len(starts) > 1 else (0,):  # passages from even steps, then from odd ones
+        passage = (np.arange(first * step, len(words)) // step - first) // 2
+        each = np.unique(passage * len(index.block_max) + terms[first * step:])  # a word counts once
+        owner, term = np.divmod(each, len(index.block_max))
+        sums = np.add.reduceat(index.block_max[term], np.flatnonzero(np.diff(owner, prepend=-1)), axis=0)
+        bounds[first::2] = sums
     best: dict[int, tuple] = {}
-    for at in np.flatnonzero(sums.max(axis=1) >= threshold * 0.999):
+    for at, block in zip(*np.nonzero(bounds >= threshold * 0.999)):
         start = int(starts[at])
         passage = words[start:start + 2 * step]
-        for item, score in index.search(sorted({*terms[start:start + 2 * step].tolist()} - {0}), threshold):
+        for item, score in index.search(sorted({*terms[start:start + 2 * step].tolist()} - {0}), threshold, int(block) * BLOCK, int(block + 1) * BLOCK):
             number, question, answer = index.items[item]
             shares = question_overlap(question, passage), answer_overlap(answer, passage)
             if min(shares) >= overlap and score > best.get(item, (0, 0, 0.0))[2]:
