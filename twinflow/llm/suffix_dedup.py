@@ -154,7 +154,7 @@ def repeated_suffixes(docs: DataFrame, length: int, slices: int) -> DataFrame:
             distinct, rest = front_code(strings[own[new]])
             # Strings from neighbouring places overlap, so what is sent packs well.
             rows.append((run, int(part), distinct.tobytes(), pa.compress(rest, "zstd", asbytes=True), np.diff(np.append(np.flatnonzero(new), len(own))).astype("<u4").tobytes(),
-                         ids[own].tobytes(), starts[own].astype("<i8").tobytes()))
+                         *(pa.compress(x[own].astype("<i8").tobytes(), "zstd", asbytes=True) for x in (ids, starts))))
         kinds = [pa.string(), pa.int32(), *[pa.binary()] * 5]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["run", "slice", "shared", "rest", "times", "ids", "starts"])
 
@@ -173,7 +173,7 @@ def repeated_suffixes(docs: DataFrame, length: int, slices: int) -> DataFrame:
         for batch in batches:
             for times, ids, starts, found in zip(*(c.to_pylist() for c in batch.columns)):
                 hit = np.repeat(np.frombuffer(found, bool), np.frombuffer(times, "<u4"))
-                ids, starts = np.frombuffer(ids, np.int64)[hit], np.frombuffer(starts, "<i8")[hit]
+                ids, starts = (np.frombuffer(pa.decompress(x, 8 * len(hit), "zstd", asbytes=True), "<i8")[hit] for x in (ids, starts))
                 order = np.argsort(ids, kind="stable")
                 owners, at = np.unique(ids[order], return_index=True)
                 yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array([s.tolist() for s in np.split(starts[order], at[1:])][:len(owners)], pa.list_(pa.int64()))],
