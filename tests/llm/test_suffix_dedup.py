@@ -39,6 +39,14 @@ def test_repeated_strings_go(spark, monkeypatch, run):
     assert got == expected
 
 
+def test_rows_that_share_or_lack_an_id(spark):
+    passage = "".join(random.Random(3).choices("abcdef ", k=150))
+    texts = [passage, "x" + passage, "short", "only here " + "".join(random.Random(4).choices("uvw", k=150))]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[2]), (None, texts[3])], "doc_id long, text string")
+    got = sorted((r.n_bytes, r.n_removed) for r in suffix_dedup.remove_repeated_strings(docs, 100).collect())
+    assert got == [(5, 0), (150, 150), (151, 150), (160, 0)]
+
+
 def test_merge_keeps_order_and_prefixes():
     rng = random.Random(1)
     runs = [sorted({bytes(rng.choices(b"ab", k=8)) for _ in range(rng.randint(1, 40))}) for _ in range(5)]

@@ -3,10 +3,11 @@
 Strings of ``length`` bytes that begin at each place of each text are sorted, and
 equal neighbours are repeated. Most places never reach the sort. Each string is
 known by its window's anchor, the gram in it with the least hash; anchors that
-occur once rule their strings out, and anchors whose surroundings are the same
-everywhere rule them in. What is left is sorted in runs, sent with shared
-prefixes left out, and merged by loser trees that remember how long a prefix
-two strings share and compare only what follows.
+occur once rule their strings out, and anchors that occur again in the same
+surroundings rule them in. One copy of such surroundings, and all that occur
+once, are judged again in short blocks. What is left is sorted in runs, sent with shared prefixes left out, and merged by
+loser trees that remember how long a prefix two strings share and compare only
+what follows.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from twinflow.llm.common import by_text_size, stored, texts_of
 GRAM = 64
 #: Suffixes of one sorted run.
 RUN = 100_000
+#: Neighbouring strings that are judged together after their anchors.
+BLOCK = 8
+_MARKS = "key long, first long, strings long, common long, around long"
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -39,11 +43,12 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return hashes if size == GRAM else hashes[:0]
 
 
-def anchors(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """``(first, strings, gram, around)``: runs of strings with one anchor.
+def digest(text: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
-    ``around`` is a hash of all bytes of the run's strings together.
-    """
+
+def anchors(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(first, strings, gram, at)``: runs of strings with one anchor, ``gram``, at place ``at``."""
     width = length - GRAM + 1
     hashes = gram_hashes(np.frombuffer(text, np.uint8))
     if len(hashes) < width:
@@ -58,8 +63,39 @@ def anchors(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
         least = np.minimum(least[:size - width], least[width - size:])
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     firsts = np.concatenate(([0], np.flatnonzero(at[1:] != at[:-1]) + 1))
-    for first, end, gram in zip(firsts.tolist(), [*firsts[1:].tolist(), len(at)], hashes[at[firsts]].view(np.int64).tolist()):
-        yield first, end - first, gram, xxhash.xxh3_64_intdigest(text[first:end - 1 + length]) - (1 << 63)
+    places = at[firsts]
+    for first, end, gram, place in zip(firsts.tolist(), [*firsts[1:].tolist(), len(at)], hashes[places].view(np.int64).tolist(), places.tolist()):
+        yield first, end - first, gram, place
+
+
+def blocks(text: bytes, length: int, first: int, strings: int, at: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(first, strings, common, around)``: a run of strings in blocks, counted from its anchor.
+
+    ``common`` is a hash of the bytes that all strings of a whole block share, so
+    equal strings have it in common wherever their runs begin and end.
+    """
+    last = first + strings - 1
+    for high in range(at - (at - last) // BLOCK * BLOCK, first - 1, -BLOCK):
+        low = high - BLOCK + 1
+        start, end = max(low, first), min(high, last)
+        if start <= end:
+            yield start, end - start + 1, digest(text[high:low + length]), digest(text[start:end + length])
+
+
+def judge(marks: DataFrame) -> DataFrame:
+    """``(key, sure, open)``: runs of strings that occur again, and runs to look at closer.
+
+    Strings can only be equal where ``common`` is. Runs with the same bytes
+    ``around`` them are repeated as a whole; one of them stays open if others share
+    only ``common`` with it.
+    """
+    again = marks.groupBy("common").count().where("count > 1").select("common")
+    met = stored(marks.join(again, "common"))
+    alike = met.groupBy("common", "around").agg(F.count("*").alias("times"), F.min(F.struct("key", "first")).alias("witness"))
+    mixed = alike.groupBy("common").agg((F.count("*") > 1).alias("mixed"))
+    place, closer = F.struct("first", "strings"), (F.col("times") == 1) | (F.struct("key", "first") == F.col("witness"))
+    return stored(met.join(alike.join(mixed, "common"), ["common", "around"]).groupBy("key").agg(
+        F.collect_set(F.when(F.col("times") > 1, place)).alias("sure"), F.collect_set(F.when(F.col("mixed") & closer, place)).alias("open")))
 
 
 def front_code(strings: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -120,19 +156,19 @@ def merge_runs(runs: list[tuple[np.ndarray, bytes]], length: int) -> Iterator[tu
 
 
 def repeated_suffixes(docs: DataFrame, length: int, slices: int) -> DataFrame:
-    """``(doc_id, starts)``: places where a string begins that begins elsewhere too.
+    """``(key, starts)``: places where a string begins that begins elsewhere too.
 
-    ``docs`` has ``doc_id``, ``text`` and ``open``, the runs of places to judge, as
+    ``docs`` has ``key``, ``text`` and ``open``, the runs of places to judge, as
     structs of ``first`` and ``strings``. Equal strings of one run travel once.
     """
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text"):
             ids, starts, parts, size = [], [], [], 0
-            for doc, text, places in zip(*(c.to_pylist() for c in batch.select(["doc_id", "text", "open"]).columns)):
+            for key, text, places in zip(*(c.to_pylist() for c in batch.select(["key", "text", "open"]).columns)):
                 data = np.frombuffer(text.encode(), np.uint8)
                 views = np.lib.stride_tricks.sliding_window_view(data, length)
                 for p in places:
-                    ids.append(np.full(p["strings"], doc, np.int64))
+                    ids.append(np.full(p["strings"], key, np.int64))
                     starts.append(np.arange(p["first"], p["first"] + p["strings"]))
                     parts.append(views[p["first"]:p["first"] + p["strings"]])
                     size += p["strings"]
@@ -177,12 +213,12 @@ def repeated_suffixes(docs: DataFrame, length: int, slices: int) -> DataFrame:
                 order = np.argsort(ids, kind="stable")
                 owners, at = np.unique(ids[order], return_index=True)
                 yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array([s.tolist() for s in np.split(starts[order], at[1:])][:len(owners)], pa.list_(pa.int64()))],
-                                                 ["doc_id", "starts"])
+                                                 ["key", "starts"])
 
     runs = stored(docs.mapInArrow(sort, "run string, slice int, shared binary, rest binary, times binary, ids binary, starts binary"))
     merged = runs.select("run", "slice", "shared", "rest", "times").groupBy("slice").applyInArrow(merge, "run string, slice int, found binary")
-    return (runs.join(merged, ["run", "slice"]).select("times", "ids", "starts", "found").mapInArrow(places, "doc_id long, starts array<long>")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    return (runs.join(merged, ["run", "slice"]).select("times", "ids", "starts", "found").mapInArrow(places, "key long, starts array<long>")
+            .groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -191,26 +227,36 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     Every byte covered by a string of ``length`` bytes that also begins anywhere
     else, in the same text or another, goes; no copy stays. ``kept`` has the other
     bytes, ``n_spans`` counts the runs removed. Null counts as an empty text. Rows
-    without ``doc_id`` are returned whole and not compared. ``length`` must be at
-    least ``GRAM``.
+    may lack a ``doc_id`` or share one; each is a text of its own. ``length`` must be
+    at least ``GRAM``.
     """
-    texts = texts_of(docs)
+    # Rows with one key have one text, and so the same places.
+    texts = texts_of(docs).withColumn("key", F.xxhash64("doc_id", "text"))
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of strings with one anchor; where ``open`` is given, those runs in blocks."""
         for batch in by_text_size(batches, "text", 2 << 20):
-            rows = [(doc, *a) for doc, text in zip(*(c.to_pylist() for c in batch.columns)) for a in anchors(text.encode(), length)]
+            rows = []
+            for key, text, *places in zip(*(c.to_pylist() for c in batch.columns)):
+                data = text.encode()
+                if places:
+                    chosen = {p["first"] for p in places[0]}
+                    rows += [(key, *b) for first, strings, _, at in anchors(data, length) if first in chosen for b in blocks(data, length, first, strings, at)]
+                else:
+                    rows += [(key, first, strings, gram, digest(data[first:first + strings - 1 + length])) for first, strings, gram, _ in anchors(data, length)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
-                                             ["doc_id", "first", "strings", "gram", "around"])
-
-    marked = stored(texts.where("doc_id is not null").mapInArrow(mark, "doc_id long, first long, strings long, gram long, around long"))
-    groups = (marked.groupBy("gram").agg(F.count("*").alias("times"), (F.min("around") == F.max("around")).alias("alike"))
-              .where("times > 1").select("gram", "alike"))
-    place = F.struct("first", "strings")
-    known = stored(marked.join(groups, "gram").groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("alike"), place)).alias("sure"), F.collect_list(F.when(~F.col("alike"), place)).alias("open")))
+                                             ["key", "first", "strings", "common", "around"])
+
+    def still_open(judged: DataFrame) -> DataFrame:
+        return texts.select("key", "text").join(judged.where(F.size("open") > 0).select("key", "open"), "key")
+
+    # Finding anchors again costs less than storing those that occur once.
+    runs = judge(texts.select("key", "text").mapInArrow(marks, _MARKS))
+    parts = judge(still_open(runs).mapInArrow(marks, _MARKS))
     slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = repeated_suffixes(texts.join(known.where(F.size("open") > 0).select("doc_id", "open"), "doc_id"), length, slices)
-    cuts = known.select("doc_id", "sure").join(found, "doc_id", "left").withColumnRenamed("doc_id", "cut_id")
+    found = repeated_suffixes(still_open(parts), length, slices)
+    cuts = (runs.select("key", "sure").join(parts.select("key", F.col("sure").alias("more")), "key", "left").join(found, "key", "left")
+            .select(F.col("key").alias("cut_key"), F.concat("sure", F.coalesce("more", F.array())).alias("sure"), "starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text"):
@@ -231,5 +277,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
             kinds = [*[pa.int64()] * 4, pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (texts.join(cuts, texts["doc_id"] == cuts["cut_id"], "left").select("doc_id", "text", "sure", "starts")
+    return (texts.join(cuts, texts["key"] == cuts["cut_key"], "left").select("doc_id", "text", "sure", "starts")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
