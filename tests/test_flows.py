@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from twinflow import jobs
 from twinflow.operators import links as K
 from twinflow.plans.sync import incremental_sync
-from twinflow.schemas import TABLES
+from twinflow.schemas import CHANGE_LOG, ID_LINKS, TABLES
 from twinflow.sources import snapshots as S
 from twinflow.sources.tables import SyncInputs
 from twinflow.streaming import ingest, stateful
@@ -229,3 +229,15 @@ def test_attachment_bytes_by_day(spark, folder):
     rows = [tuple(r) for r in jobs.attachment_bytes_by_day(spark, folder).collect()]
     # seq 3 sends the 2-byte ticket file to the issue; seq 15 sends 5 + 0 bytes to the ticket side
     assert sorted(rows) == [(T0.date(), "issue", 1, 1, 2), (T0.date(), "ticket", 1, 2, 5)]
+
+
+def test_late_offset_gets_a_decision(spark, scratch):
+    """Update 6 first arrives after 7, beside a redelivered copy of 5; made-up events."""
+    links = spark.createDataFrame([("a" * 24, "20", "10", False)], ID_LINKS)
+    for part, seqs in enumerate([[5, 7], [5, 6]]):
+        rows = [(s, T0, "ticket", "update", ticket(10, ticket_description="d")) for s in seqs]
+        spark.createDataFrame(rows, CHANGE_LOG).write.parquet(f"{scratch}/log/{part}")
+        stream = stateful.stream_update_toggle(read_log_stream(spark, f"{scratch}/log/*"), links)
+        _run(stateful.run_to_parquet(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    got = spark.read.schema(stateful.TOGGLE_OUTPUT).parquet(f"{scratch}/out").select("seq", "forwarded").collect()
+    assert sorted(map(tuple, got)) == [(5, True), (6, True), (7, False)]

@@ -7,10 +7,10 @@ Both keep one small state row per link in the stream's checkpoint with
 ``applyInPandasWithState``; state never expires, since a link can wake up
 at any time.
 
-Within a link, events are handled in ``seq`` order; the state also keeps
-the last ``seq`` handled, so a redelivered copy of an offset, in the same or
-a later micro-batch, is recognised and skipped instead of flipping a flag
-twice.
+Offsets are de-duplicated before they reach a link, so a redelivered copy, in
+the same or a later micro-batch, never flips a flag twice. Within a
+micro-batch, a link's events are handled in ``seq`` order. An offset that first
+arrives after higher ones is decided when it arrives, on the state of that time.
 """
 
 from __future__ import annotations
@@ -42,7 +42,6 @@ TOGGLE_OUTPUT = T.StructType([
 TOGGLE_STATE = T.StructType([
     T.StructField("flag", T.BooleanType()),
     T.StructField("n", T.IntegerType()),
-    T.StructField("last_seq", T.LongType()),
 ])
 ECHO_OUTPUT = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -52,25 +51,18 @@ ECHO_OUTPUT = T.StructType([
 ECHO_STATE = T.StructType([
     T.StructField("seen", T.BooleanType()),
     T.StructField("last_text", T.StringType()),
-    T.StructField("last_seq", T.LongType()),
 ])
 
 
-def _new_rows(pdfs: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
-    """This micro-batch's rows of one link: one per offset, in ``seq`` order,
-    without offsets the state has already handled."""
-    rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    return rows
+def _in_order(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """This micro-batch's rows of one link, in ``seq`` order."""
+    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
 
 
 def _toggle(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (link_oid,) = key
-    flag, n, last_seq = state.get if state.exists else (None, 0, None)
-    rows = _new_rows(pdfs, last_seq)
-    if rows.empty:
-        return
+    flag, n = state.get if state.exists else (None, 0)
+    rows = _in_order(pdfs)
     if flag is None:
         flag = bool(rows["updated"].iloc[0])
     seqs, ns, forwarded = [], [], []
@@ -80,30 +72,28 @@ def _toggle(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
         ns.append(n)
         forwarded.append(not flag)
         flag = not flag
-    state.update((flag, n, seqs[-1]))
+    state.update((flag, n))
     yield pd.DataFrame({"seq": seqs, "link_oid": link_oid, "n": ns, "forwarded": forwarded})
 
 
 def _echo(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (link_oid,) = key
-    seen, last_text, last_seq = state.get if state.exists else (False, None, None)
-    rows = _new_rows(pdfs, last_seq)
-    if rows.empty:
-        return
+    seen, last_text = state.get if state.exists else (False, None)
+    rows = _in_order(pdfs)
     seqs, forwarded = [], []
     for seq, text, last_body in zip(rows["seq"], rows["text"], rows["last_body"]):
         previous = last_text if seen else (None if pd.isna(last_body) else last_body)
         seqs.append(int(seq))
         forwarded.append(previous is None or text != previous)
         seen, last_text = True, text
-    state.update((seen, last_text, seqs[-1]))
+    state.update((seen, last_text))
     yield pd.DataFrame({"seq": seqs, "link_oid": link_oid, "forwarded": forwarded})
 
 
 def linked_updates(log_stream: DataFrame, links: DataFrame) -> DataFrame:
     """Update events of both sides with their link and its stored flag."""
     events = (L.type_payloads(log_stream).where(~F.col("corrupt") & (F.col("kind") == "update"))
-              .select("seq", "side", "record_id"))
+              .select("seq", "side", "record_id").dropDuplicates(["seq"]))
     return (events.join(K.link_keys(links), ["side", "record_id"])
             .select("seq", "link_oid", "updated"))
 
@@ -112,7 +102,7 @@ def linked_comments(log_stream: DataFrame, links: DataFrame, last_comments: Data
     """Comment events with a text, their link, and the target's last stored comment."""
     typed = L.type_payloads(log_stream).where(~F.col("corrupt") & (F.col("kind") == "comment"))
     text = F.when(F.col("side") == "ticket", comment_text(F.col("comment"))).otherwise(F.col("body"))
-    events = typed.select("seq", "side", "record_id", text.alias("text")).where(F.col("text").isNotNull())
+    events = typed.select("seq", "side", "record_id", text.alias("text")).where(F.col("text").isNotNull()).dropDuplicates(["seq"])
     last = last_comments.select(F.col("side").alias("target_side"), F.col("record_id").alias("target_id"),
                                 "last_body")
     return (events.join(K.link_keys(links), ["side", "record_id"])
