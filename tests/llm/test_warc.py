@@ -31,3 +31,10 @@ def test_records_refer_to_their_source(spark):
         assert rest[len(block):] == b"\r\n\r\n" and block.decode() == row.content
         assert fields["WARC-Refers-To"] == "<urn:uuid:1>" and fields["WARC-Block-Digest"] == warc.digest(block)
     assert len({r.record_id for r in got}) == 6
+
+
+def test_head_without_end_tag():
+    """HTML lets a page leave out the end of its head, and the start of its body."""
+    head = '<html><head><meta charset="utf-8"><title>Not shown</title><style>p{}</style>'
+    for rest in ("<body><p>One</p>two", "<p>One</p>two", "</head><body><p>One</p>two", "One<br>two"):
+        assert warc.plain_text(head + rest) == "One\ntwo"

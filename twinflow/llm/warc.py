@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from twinflow.llm.common import by_text_size
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|hr)\b[^>]*>", re.I)
+#: What a reader does not see. A head has no other text, and may lack its end tag, so it
+#: is not removed as a whole.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
+BREAK = re.compile(r"</?(?:head|body|p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 LINK = re.compile(r"""<(a|img|link|iframe)\b[^>]*?\s(href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.S | re.I)
