@@ -53,5 +53,11 @@ def test_context_finds_other_identifiers(spark):
     assert sum("id:" in s for s in spans) == 1 and "id:20:28" in spans
 
 
+def test_common_words_say_nothing(spark):
+    """Made-up addresses after a word that mostly stands before other things."""
+    texts = [f"send it to the u{i}@example.com and the rest of the day to the others" for i in range(60)] + ["part of the 1234567 seats"]
+    assert not any("id:" in r.spans for r in personal_data(table(spark, texts)).collect())
+
+
 def test_no_rows(spark):
     assert personal_data(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, card and phone numbers match by form. They are the
 seeds of a bootstrap: the words before them become patterns, patterns and
 the identifiers they precede form a graph, and confidence flows through it in
-rounds. Identifiers of other forms that trusted patterns precede are
-personal data too. Everything here is DataFrame operations.
+rounds. A pattern counts by how much of its use in all texts is before personal
+data, so common words say nothing. Identifiers of other forms that trusted
+patterns precede are personal data too. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ PATTERNS = {
 IDENTIFIER = r"(?:\G|(?<![\p{L}0-9_@#./+-]))(?=[\p{L}_@#./+-]*+[0-9])[\p{L}0-9_@#./+-]{5,}+[\p{L}0-9]?"
 #: Characters before an identifier that can hold its pattern.
 CONTEXT = 40
+#: Words of a pattern: runs of characters that identifiers have, and of others.
+WORD = r"[\p{L}0-9_@#./+-]++|[^\s\p{L}0-9_@#./+-]++"
 _SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
 
 
@@ -75,18 +78,39 @@ def _listed(spans: Column) -> Column:
         ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _words(text: Column) -> Column:
+    """The text's words in lower case and without numbers."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"[0-9]+", "0"), F.lit(WORD), F.lit(0))
+
+
+def _patterns(words: Column, at: Column) -> Column:
+    """Hashes of the word at ``at`` and of that word with the one before it."""
+    word, before = F.get(words, at), F.get(words, at - 1)
+    return F.array(F.xxhash64(word), F.when(before.isNotNull(), F.xxhash64(before, word)))
+
+
+def pattern_uses(texts: DataFrame) -> DataFrame:
+    """``(pattern, uses)``: how often every word and pair of words occurs in ``texts``."""
+    words = texts.select(_words(F.col("text")).alias("words"))
+    every = F.flatten(F.transform("words", lambda word, i: _patterns(F.col("words"), i)))
+    return (words.select(F.explode(every).alias("pattern")).where("pattern is not null")
+            .groupBy("pattern").agg(F.count("*").alias("uses")))
+
+
 def score_identifiers(edges: DataFrame, rounds: int = 3) -> DataFrame:
     """``(value, trust)``: how surely an identifier is personal data, 0 to 1.
 
-    ``edges`` has distinct ``pattern``, ``value`` and whether the value is a ``seed``. A
-    pattern is trusted by the mean trust of its values, less for few values; a
-    value by its patterns together. Only sums per pattern and per value are
-    shuffled.
+    ``edges`` has distinct ``pattern`` and ``value``, how many ``times`` they meet, whether
+    the value is a ``seed``, and the pattern's ``uses`` in all texts. A pattern is
+    trusted by the mean trust of what follows it wherever it is used, less for
+    few values; a value by its patterns together. Only sums per pattern and per
+    value are shuffled.
     """
     trust = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("trust"))
     for _ in range(rounds):
         patterns = (edges.join(trust, "value").groupBy("pattern")
-                    .agg((F.sum("trust") / (F.count("*") + 2)).alias("pattern_trust")))
+                    .agg((F.sum(F.col("trust") * F.col("times")) / F.greatest(F.max("uses"), F.sum("times"))
+                          * F.count("*") / (F.count("*") + 2)).alias("pattern_trust")))
         doubt = F.exp(F.sum(F.log1p(-F.col("pattern_trust"))))
         trust = stored(edges.join(patterns, "pattern").groupBy("value").agg(
             F.when(F.max("seed"), 1.0).otherwise(1 - doubt).alias("trust")))
@@ -113,12 +137,14 @@ def personal_data(docs: DataFrame, min_trust: float = 0.8) -> DataFrame:
         F.transform(seeds, lambda s: F.struct(F.lit(True).alias("seed"), s.alias("span"))),
         F.transform(free, lambda s: F.struct(F.lit(False).alias("seed"), s.alias("span"))))).alias("met"))
         .select("doc_id", "met.seed", "met.span.*"))
-    # The last one and two words before the identifier, in lower case and without numbers.
-    words = F.filter(F.split(F.regexp_replace(F.lower("before"), r"[0-9]+", "0"), r"\s+"), lambda w: w != "")
-    near = met.withColumn("words", F.slice(F.reverse(words), 1, 2))
-    edges = stored(near.select("value", "seed", F.explode(F.array_distinct(F.array(
-        F.get("words", F.lit(0)), F.array_join("words", " ")))).alias("pattern"))
-        .where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
+    # The last one and two words before the identifier; the first may be cut off.
+    words = _words("before")
+    whole = F.when(F.length("before") < CONTEXT, words).otherwise(F.slice(words, 2, CONTEXT))
+    edges = (met.withColumn("words", whole).where(F.size("words") > 0)
+             .select("value", "seed", F.explode(_patterns(F.col("words"), F.size("words") - 1)).alias("pattern"))
+             .where("pattern is not null")
+             .groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("times")))
+    edges = stored(edges.join(pattern_uses(texts), "pattern"))
     trusted = score_identifiers(edges).where(F.col("trust") >= min_trust).select("value")
     extra = (met.where("not seed").join(trusted, "value", "left_semi").groupBy("doc_id")
              .agg(F.collect_set(F.struct("start", F.lit(len(kinds)).alias("kind"), "end")).alias("extra"))
