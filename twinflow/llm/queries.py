@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinflow.llm.common import read_table
-from twinflow.llm import decontaminate, exact_dedup, line_dedup, packing, personal_data, simhash, suffix_dedup, suffix_tree_lm, toxicity
+from twinflow.llm import (decontaminate, exact_dedup, line_dedup, packing, personal_data, piece_encoding, simhash, source_divergence,
+                          suffix_dedup, suffix_tree_lm, toxicity, whitening)
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -67,3 +68,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
     return suffix_dedup.remove_repeated_strings(read_table(spark, folder, "documents"), length=200).drop("kept")
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    encoded = piece_encoding.encode_texts(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete embedding along the 32 main components of all of them, each with unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), count=32)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of a language lie apart by their terms, and the terms that mark each source."""
+    return source_divergence.divergence(read_table(spark, folder, "documents"), min_docs=30, top=50)
