@@ -23,7 +23,7 @@ from twinflow.llm.common import by_text_size, texts_of
 
 SPACE = "▁"
 #: Characters of words whose ids a worker keeps at hand; beyond that it starts afresh.
-CACHED_CHARS = 20_000_000
+CACHED_CHARS = 6_000_000
 _NONE = np.int64(1) << 40  # rank of a pair that no piece joins
 
 
