@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from twinflow.llm import source_divergence
 from twinflow.llm.source_divergence import divergence
 
@@ -46,23 +48,21 @@ def made_up(n=400):
     return rows + [(n, None, "fr", "only"), (n + 1, "", "fr", "other"), (n + 2, "x" * 50_000, "en", "new"), *[(n + 3, "same same", "en", "s1")] * 40]
 
 
-def test_equals_a_plain_count(spark, monkeypatch):
+def test_equals_a_plain_count(spark):
     rows = made_up()
     docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA).repartition(5)
     got = [tuple(r) for r in divergence(docs, min_docs=30, top=7).collect()]
     assert len(got) == len(set(got)) and set(got) == plain(rows, 30, 7)
 
 
-def test_blocks_cut_within_a_task():
+def test_blocks_cut_within_a_task(spark, monkeypatch):
     """Each block has its own numbers; together they hold every document."""
-    import pyarrow as pa
-    source_divergence_pairs, source_divergence.BLOCK_PAIRS = source_divergence.BLOCK_PAIRS, 3
-    try:
-        batch = pa.table({"lang": ["a"] * 4, "source": ["s"] * 4, "text": ["x y", "y z", "z", ""]}).to_batches()
-        blocks = [b.to_pylist()[0] for b in source_divergence._count_chunks(iter(batch))]
-    finally:
-        source_divergence.BLOCK_PAIRS = source_divergence_pairs
-    assert [b["chunks"] for b in blocks] == [["x", "y", "z"], ["z"]] and sum(b["n_docs"] for b in blocks) == 4
+    monkeypatch.setattr(source_divergence, "BLOCK_PAIRS", 3)
+    batches = pa.table({"lang": ["a"] * 4, "number": [0] * 4, "text": ["x y", "y z", "z", ""]}).to_batches()
+    blocks = [b.to_pylist()[0] for b in source_divergence._count_chunks(iter(batches))]
+    assert [b["n_docs"] for b in blocks] == [2, 2] and [b["n_pairs"] for b in blocks] == [4, 1]
+    chunks = [b.column("chunk").to_pylist() for b in source_divergence._list_chunks(iter([pa.RecordBatch.from_pylist(blocks)]))]
+    assert chunks == [["x", "y", "z"], ["z"]]
 
 
 def test_empty_table(spark):

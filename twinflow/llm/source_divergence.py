@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 #: Up to this many sources are sent to every task; more are joined by a shuffle.
 FEW_SOURCES = 100_000
 #: A block ends at this many pairs of a document and a chunk it holds.
-BLOCK_PAIRS = 3_000_000
+BLOCK_PAIRS = 4_000_000
 SHARE_SCALE = 1_000_000_000
 _ZSTD = "zstd"
 
@@ -44,46 +45,56 @@ class _Numbers(dict):
         return number
 
 
-def _packed(parts: list[np.ndarray]) -> tuple[bytes, int]:
-    raw = b"".join(a.astype("<i4").tobytes() for a in parts)
-    return pa.compress(raw, codec=_ZSTD, asbytes=True), len(raw)
+def _packed(raw: bytes) -> tuple[bytes, int]:
+    return pa.compress(raw, codec="zstd", asbytes=True), len(raw)
 
 
-def _unpacked(packed: bytes, size: int, *lengths: int) -> list[np.ndarray]:
-    values = np.frombuffer(pa.decompress(packed, decompressed_size=size, codec=_ZSTD, asbytes=True), "<i4")
-    return np.split(values, np.cumsum(lengths)[:-1])
+def _unpacked(packed: bytes, size: int) -> bytes:
+    return pa.decompress(packed, decompressed_size=size, codec="zstd", asbytes=True)
 
 
-_BLOCK = ("block string, chunks array<string>, langs array<string>, sources array<string>, "
-          "n_docs int, n_pairs int, packed binary, size long")
+def _packed_numbers(numbers: np.ndarray) -> tuple[bytes, int]:
+    """Small differences of 32-bit numbers, equal bytes side by side, which compress well."""
+    steps = np.diff(numbers, prepend=0).astype("<i4")
+    return _packed(steps.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked_numbers(packed: bytes, size: int) -> np.ndarray:
+    steps = np.frombuffer(_unpacked(packed, size), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<i4").ravel(), dtype=np.int32)
+
+
+_BLOCK = ("block long, langs array<string>, numbers array<int>, n_docs int, n_pairs int, "
+          "chunks binary, chunks_size long, counts binary, counts_size long")
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents: their distinct chunks, groups and packed chunk counts."""
+    """Blocks of documents: their distinct chunks and, packed, how often each document holds them."""
     def block():
-        chunks, groups = _Numbers(), _Numbers()
-        return chunks, groups, [], [], [], []
+        return _Numbers(), _Numbers(), [], [], [], []
 
     def row(chunks, groups, of_doc, held, places, counts) -> pa.RecordBatch:
-        parts = [np.array(of_doc), np.array(held), np.concatenate(places), np.concatenate(counts)]
-        packed, size = _packed(parts)
-        values = [uuid.uuid4().hex, [c.decode() for c in chunks], [g[0] for g in groups], [g[1] for g in groups],
-                  len(of_doc), len(parts[2]), packed, size]
-        kinds = [pa.string(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.string()),
-                 pa.int32(), pa.int32(), pa.binary(), pa.int64()]
-        names = ["block", "chunks", "langs", "sources", "n_docs", "n_pairs", "packed", "size"]
+        pairs = np.concatenate(places)
+        numbers = np.concatenate([of_doc, held, pairs, *counts])
+        values = [uuid.uuid4().int >> 65, [g[0] for g in groups], [g[1] for g in groups], len(of_doc), len(pairs),
+                  *_packed(b"\n".join(chunks)), *_packed_numbers(numbers)]
+        kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.int32(), pa.int32(),
+                 pa.binary(), pa.int64(), pa.binary(), pa.int64()]
+        names = [column.split()[0] for column in _BLOCK.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
     state, pairs = block(), 0
     for batch in by_text_size(batches, "text"):
         texts = batch.column("text").cast(pa.binary()).to_pylist()
-        for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
+        for lang, number, text in zip(batch.column("lang").to_pylist(), batch.column("number").to_pylist(), texts):
             chunks, groups, of_doc, held, places, counts = state
             found = Counter(text.split())  # bytes split at ASCII white space only
-            of_doc.append(groups[lang, source])
+            of_doc.append(groups[lang, number])
             held.append(len(found))
-            places.append(np.fromiter(map(chunks.__getitem__, found), np.int32, len(found)))
-            counts.append(np.fromiter(found.values(), np.int32, len(found)))
+            place = np.fromiter(map(chunks.__getitem__, found), np.int32, len(found))
+            order = np.argsort(place)
+            places.append(place[order])
+            counts.append(np.fromiter(found.values(), np.int32, len(found))[order])
             pairs += len(found)
             if pairs >= BLOCK_PAIRS:
                 yield row(*state)
@@ -92,92 +103,113 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield row(*state)
 
 
-def _lowered(term: bytes) -> str:
-    return term.lower().decode()  # bytes lower A-Z only
+def _list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(block, place, chunk)`` of every distinct chunk of each block."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            chunks = _unpacked(row["chunks"], row["chunks_size"]).split(b"\n") if row["n_pairs"] else []
+            for at in range(0, len(chunks), 50_000):
+                part = pa.array(chunks[at:at + 50_000], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"]] * len(part), pa.int64()),
+                                                  pa.array(range(at, at + len(part)), pa.int32()), part], ["block", "place", "chunk"])
 
 
 def _split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by chunk to rows with the chunk's terms; each run of equal chunks is split once."""
-    last, last_terms = None, []
+    """Rows sorted by chunk to rows with the chunk's terms, joined by spaces.
+
+    Each run of equal chunks is split once. Chunks that are one term as they stand give no row.
+    """
+    last, last_terms = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
         chunks = batch.column("chunk")
         new = np.ones(batch.num_rows, bool)
-        new[1:] = pa.compute.not_equal(chunks[1:], chunks[:-1]).to_numpy(zero_copy_only=False)
+        new[1:] = pc.not_equal(chunks[1:], chunks[:-1]).to_numpy(zero_copy_only=False)
         distinct = chunks.filter(pa.array(new)).cast(pa.binary()).to_pylist()
-        terms = [last_terms if c == last else [_lowered(t) for t in TERM.findall(c)] for c in distinct]
+        # Lower case of bytes is that of A-Z only.
+        terms = [last_terms if c == last else b" ".join(TERM.findall(c)).lower() for c in distinct]
         last, last_terms = distinct[-1], terms[-1]
-        every = pa.array(terms, pa.list_(pa.string())).take(pa.array(np.cumsum(new) - 1))
-        yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), every], ["block", "place", "terms"])
+        split = pa.array([None if t == c else t for t, c in zip(terms, distinct)], pa.binary()).cast(pa.string())
+        rows = pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), split.take(pa.array(np.cumsum(new) - 1))],
+                                          ["block", "place", "terms"])
+        yield rows.filter(pc.is_valid(rows.column("terms")))
 
 
-_COUNTS = "lang string, source string, term string, n_docs long, n long"
+_COUNTS = "lang string, term string, n_docs long, entries array<long>"
 
 
 def _count_terms(blocks: pa.Table, split: pa.Table) -> pa.Table:
-    """One block's documents and occurrences per language, source and term."""
-    names = ["lang", "source", "term", "n_docs", "n"]
-    kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
-    if not blocks.num_rows or not split.num_rows:
-        return pa.table([pa.array([], k) for k in kinds], names=names)
-    (block,) = blocks.select(["langs", "sources", "n_docs", "n_pairs", "packed", "size"]).to_pylist()
+    """One block's documents per language and term, and its occurrences per source, as ``number * 2^32 + occurrences``."""
+    block = blocks.to_pylist()[0] if blocks.num_rows else {"n_pairs": 0}
+    kinds = pa.schema([("lang", pa.string()), ("term", pa.string()), ("n_docs", pa.int64()), ("entries", pa.list_(pa.int64()))])
+    if not block["n_pairs"]:
+        return kinds.empty_table()
     docs, pairs = block["n_docs"], block["n_pairs"]
-    of_doc, held, places, counts = _unpacked(block["packed"], block["size"], docs, docs, pairs, pairs)
-
-    lists = split.column("terms").combine_chunks()
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    coded = lists.flatten().dictionary_encode()
+    numbers = _unpacked_numbers(block["counts"], block["counts_size"])
+    of_doc, held, places, counts = np.split(numbers, [docs, 2 * docs, 2 * docs + pairs])
+    chunks = pa.array(_unpacked(block["chunks"], block["chunks_size"]).split(b"\n"), pa.binary()).cast(pa.string())
+    # A chunk is its own term unless it was split; all terms get numbers, chunks first.
+    changed = split.column("terms").combine_chunks()
+    parts = pc.split_pattern(changed, " ")
+    coded = pa.concat_arrays([chunks, parts.flatten()]).dictionary_encode()
     terms, vocabulary = coded.indices.to_numpy(), coded.dictionary
-    lengths = lists.value_lengths().to_numpy()
-    chunk = split.column("place").to_numpy()
-    first, of_chunk = np.zeros(places.max() + 1, np.int64), np.zeros(places.max() + 1, np.int64)
-    first[chunk], of_chunk[chunk] = np.cumsum(lengths) - lengths, lengths
+    first, lengths = np.arange(len(chunks), dtype=np.int32), np.ones(len(chunks), np.int32)
+    at = split.column("place").to_numpy()
+    first[at] = len(chunks) + parts.offsets.to_numpy()[:-1] - (parts.offsets[0].as_py() if len(parts) else 0)
+    lengths[at] = np.where(pc.equal(changed, "").to_numpy(zero_copy_only=False), 0, parts.value_lengths().to_numpy())
+    del chunks, coded, parts, changed
 
     # One entry for each term of each chunk of each document.
-    times = of_chunk[places]
-    doc = np.repeat(np.repeat(np.arange(docs, dtype=np.int64), held), times)
-    within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    key = terms[np.repeat(first[places], times) + within].astype(np.int64) * docs + doc
-    count = np.repeat(counts, times)
-    del within, doc
-    order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order].astype(np.int64)
-    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    key, count = key[starts], np.add.reduceat(count, starts)
-    # Each entry is now one document that holds the term; then groups of documents.
-    groups = len(block["langs"])
-    key = key // docs * groups + of_doc[key % docs]
-    order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order]
+    times = lengths[places]
+    within = np.arange(times.sum(), dtype=np.int32) - np.repeat(np.cumsum(times, dtype=np.int32) - times, times)
+    within += np.repeat(first[places], times)
+    key = terms[within].astype(np.int64) * docs
+    del within
+    key += np.repeat(np.repeat(np.arange(docs, dtype=np.int32), held), times)
+
+    def summed(key: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        return [key[starts], *(np.add.reduceat(v[order], starts, dtype=np.int64) for v in values)]
+
+    if not len(key):
+        return kinds.empty_table()
+    key, count = summed(key, np.repeat(counts, times))
+    # Each entry is now one document that holds the term; next, one source of a language.
+    langs = pa.array(block["langs"], pa.string()).dictionary_encode()
+    of_group, groups = langs.indices.to_numpy().astype(np.int64), len(block["langs"])
+    group = of_doc[key % docs]
+    key, count, n_docs = summed((key // docs * len(langs.dictionary) + of_group[group]) * groups + group, count, np.ones(len(key), np.int32))
+    entries = (np.array(block["numbers"], np.int64)[key % groups] << 32) + count
+    key //= groups
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    group = pa.array(key[starts] % groups)
-    return pa.table([pa.array(block["langs"], pa.string()).take(group), pa.array(block["sources"], pa.string()).take(group),
-                     vocabulary.take(pa.array(key[starts] // groups)),
-                     pa.array(np.diff(np.r_[starts, len(key)])), pa.array(np.add.reduceat(count, starts))], names=names)
+    return pa.table([langs.dictionary.take(pa.array(key[starts] % len(langs.dictionary))),
+                     vocabulary.take(pa.array(key[starts] // len(langs.dictionary))), pa.array(np.add.reduceat(n_docs, starts)),
+                     pa.ListArray.from_arrays(pa.array(np.r_[starts, len(key)], pa.int32()), pa.array(entries))], schema=kinds)
 
 
-def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
-    """``(lang, source, term, n_docs, n)`` of the terms that ``min_docs`` documents of their language hold.
+def term_counts(texts: DataFrame, min_docs: int = 30) -> DataFrame:
+    """``(lang, number, term, n)``: how often each source has the terms that ``min_docs`` documents of its language hold.
 
-    A null text, language or source counts as empty. Repeated rows count as
-    documents of their own.
+    ``texts`` has ``lang``, ``number`` (of the source within its language) and ``text``.
     """
-    spark = docs.sparkSession
-    texts = docs.select(*[F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    spark = texts.sparkSession
     folder = stage_folder(spark, f"chunks-{uuid.uuid4().hex}")
-    blocks = stage(texts.mapInArrow(_count_chunks, _BLOCK), folder)
-    chunks = blocks.select("block", F.posexplode("chunks").alias("place", "chunk"))
+    blocks = stage(texts.select("lang", "number", "text").mapInArrow(_count_chunks, _BLOCK), folder)
+    chunks = (blocks.select("block", "n_pairs", "chunks", "chunks_size")
+              .mapInArrow(_list_chunks, "block long, place int, chunk string"))
     split = (chunks.repartition("chunk").sortWithinPartitions("chunk")
-             .mapInArrow(_split_chunks, "block string, place int, terms array<string>").where(F.size("terms") > 0))
-    counted = (blocks.drop("chunks").groupBy("block").cogroup(split.groupBy("block"))
-               .applyInArrow(_count_terms, _COUNTS))
+             .mapInArrow(_split_chunks, "block long, place int, terms string"))
+    counted = blocks.groupBy("block").cogroup(split.groupBy("block")).applyInArrow(_count_terms, _COUNTS)
     # One exchange serves both the sum per source and the documents per language.
-    in_lang = Window.partitionBy("lang", "term")
-    kept = stored(counted.repartition("lang", "term").groupBy("lang", "term", "source")
-                  .agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n"))
-                  .withColumn("in_lang", F.sum("n_docs").over(in_lang)).where(F.col("in_lang") >= min_docs)
-                  .select("lang", "source", "term", "n_docs", "n"))
+    entries = counted.repartition("lang", "term").select("lang", "term", "n_docs", F.posexplode("entries").alias("i", "e"))
+    kept = stored(entries.groupBy("lang", "term", F.shiftright("e", 32).cast("int").alias("number"))
+                  .agg(F.sum(F.when(F.col("i") == 0, F.col("n_docs")).otherwise(0)).alias("n_docs"),
+                       F.sum(F.col("e").bitwiseAND(2 ** 32 - 1)).alias("n"))
+                  .withColumn("in_lang", F.sum("n_docs").over(Window.partitionBy("lang", "term")))
+                  .where(F.col("in_lang") >= min_docs).select("lang", "number", "term", "n"))
     remove_folder(spark, folder)
     return kept
 
@@ -196,7 +228,7 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in batch.column("lang").unique().to_pylist():
-            rows = batch.filter(pa.compute.equal(batch.column("lang"), lang))
+            rows = batch.filter(pc.equal(batch.column("lang"), lang))
             absent = np.array(rows.column("absent")[0].as_py(), np.int64)
             shares = np.tile(absent, (rows.num_rows, 1))
             found = rows.column("found")
@@ -222,19 +254,18 @@ def divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> DataFrame:
     An empty table gives no rows. The result has a row for each pair of sources of a
     language, so the lists of sources, one entry each, are small beside it.
     """
-    kept = term_counts(docs, min_docs)
-    groups = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("")).alias("lang"),
-                         F.coalesce(docs["source"].cast("string"), F.lit("")).alias("source")).distinct()
-    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    texts = docs.select(*[F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    groups = stored(texts.select("lang", "source").distinct()
+                    .withColumn("number", (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).cast("int")))
+    small = F.broadcast if groups.count() <= FEW_SOURCES else lambda df: df
+    kept = term_counts(texts.join(small(groups), ["lang", "source"]), min_docs)
+    totals = kept.groupBy("lang", "number").agg(F.sum("n").alias("total"))
     by_lang = kept.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = by_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    sources = stored(groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-                     .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
-                     .select("lang", "source", "number", F.coalesce("total", F.lit(0)).alias("total"),
-                             F.coalesce("terms", F.lit(0)).alias("terms"), F.coalesce("lang_total", F.lit(0)).alias("lang_total")))
+    sources = stored(groups.join(totals, ["lang", "number"], "left").join(langs, "lang", "left").select(
+        "lang", "source", "number", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "terms", "lang_total")]))
 
-    small = F.broadcast if sources.count() <= FEW_SOURCES else lambda df: df
-    shares = kept.join(small(sources), ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
+    shares = kept.join(small(sources), ["lang", "number"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
     absent = (sources.where("terms > 0").groupBy("lang")
               .agg(F.array_sort(F.collect_list(F.struct("number", _share(F.lit(0), F.col("total"), F.col("terms")).alias("share")))).alias("a"))
               .select("lang", F.col("a.share").alias("absent")))
