@@ -16,6 +16,14 @@ def test_no_python_or_cartesian(spark, data_dir, name):
     assert not [op for op in FORBIDDEN if op in plan]
 
 
+@pytest.mark.parametrize("name", ["scan_ticket_events", "busiest_records", "scan_threads", "resolve_links"])
+def test_no_filter_parses_payloads(spark, data_dir, name):
+    """Filters on parsed fields stay above the parse, which runs once a row."""
+    plan = getattr(jobs, name)(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and line.count("parseJson")]
+
+
 def test_scan_prunes_columns(spark, data_dir):
     plan = jobs.route_events(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,side:string,kind:string>" in plan

@@ -35,9 +35,9 @@ def test_ticket_status_codes(spark):
 
 
 def test_ticket_priority_codes(spark):
-    got = one_col(spark, ["1", "2", "3", "0", "10000", "-4", "abc", "", None, "5\n", "2147483648", "-2147483648"],
+    got = one_col(spark, ["1", "2", "3", "0", "10000", "-4", "abc", "", None, "5\n", "2147483648", "2147483649", "-2147483648"],
                   codes.ticket_priority_code)
-    assert got == [1, 1, 2, -1, 9999, -5, None, None, None, None, None, None]
+    assert got == [1, 1, 2, -1, 9999, -5, None, None, None, None, 2147483647, None, None]
 
 
 def test_description_text(spark):

@@ -15,6 +15,10 @@ HREFS = {
     "<a href='u'>one<a class=c href='v'>two</a>": ["u", "v"],
     '<a href="a&sol;b&AMP;c&amp;lt;&unknown;&">f</a>': ["a/b&c&lt;&unknown;&"],
     '<a href="&#xD800;&#0000000047;&#x0000000002F;&#0;&#99999999999;">f': ["�//��"],
+    '<script>if(a<!--b){}</script><a href="x/attachments/1">f</a>': ["x/attachments/1"],
+    '<p title="<!--">x</p><a href="u">f</a><!-- <a href="no">n</a> --><a href="v">g</a>': ["u", "v"],
+    '<a title="<script>" href="u">f</a><SCRIPT src="a>b"><a href="no">n</a></Script ><a href="v">g</a><!-- <a href="no">': ["u", "v"],
+    '<scripted><a href="u">f</a><!----><a href="v">g</a>': ["u", "v"],
     "<a>none</a><abbr>no</abbr>": [None],
     "<a " + "x " * 5000 + 'href="u">f</a>': ["u"],
 }
@@ -29,16 +33,21 @@ def test_hrefs(spark):
 @pytest.mark.parametrize("payload, record_id", [
     ('{"id":"5"}', "5"), ('{"id":5}', "5"), ('{"id":12345678901234567890}', "12345678901234567890"), ('{"id":"5","l":[{"a":1}]}', "5"),
     ('{"id":"5","id":"6"}', "6"), ('{"id":5.0}', None), ('{"id":"5"} xyz', None), ('{"id":"7"}{"id":"8"}', None),
-    ('{"id":"7"}, {"id":"8"}', None), ('{"id":"5"}]', None), ('{"id":"5"}}', None), ('{"id":"5"', None), ("", None), (None, None)])
+    ('{"id":"7"}, {"id":"8"}', None), ('{"id":"5"}]', None), ('{"id":"5"}}', None),
+    ('{"id":"5"}] x y', None), ('{"id":"5"},"w":{"id":"6"}', None), ('{"id":1234567890123456789012345678901234567890}', "1234567890123456789012345678901234567890"), ('{"id":"5"', None), ("", None), (None, None)])
 def test_only_one_whole_json_value_counts(spark, payload, record_id):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    row = spark.createDataFrame([(payload,)], "p string").select(J.record_id(J.parse(F.col("p")), "$.id").alias("r")).first()
+    row = spark.createDataFrame([(payload,)], "p string").select(J.record_id(J.parse(F.col("p")), "$.id", F.col("p")).alias("r")).first()
     assert row.r == record_id
 
 
-def test_objects_keep_their_key_order(spark):
-    row = spark.createDataFrame([('{"s":{"b":1,"a":2}}',)], "p string").select(J.text(J.parse(F.col("p")), "$.s", F.col("p")).alias("t")).first()
-    assert row.t == '{"b":1,"a":2}'
+@pytest.mark.parametrize("value, text", [
+    ('{"b":1,"a":2}', '{"b":1,"a":2}'), ("1.50", "1.50"), ("1e3", "1e3"), ("-12", "-12"), ('"1.50"', "1.50"), ('"[x"', "[x"), ("true", "true"),
+    ("null", None), ("0.1000000000000000000000000000000000000000000001", "0.1000000000000000000000000000000000000000000001")])
+def test_values_as_written(spark, value, text):
+    payload = f'{{"k 7": "a\\" 9", "s": {value}, "t": -3.10}}'
+    row = spark.createDataFrame([(payload,)], "p string").select(J.text(J.parse(F.col("p")), "$.s", F.col("p")).alias("t")).first()
+    assert row.t == text
 
 
 def test_a_batch_without_rows_replaces_the_last_one(spark, scratch):

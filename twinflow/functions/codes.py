@@ -18,10 +18,11 @@ def ticket_status_code(status_name: Column) -> Column:
 
 def ticket_priority_code(priority_id: Column) -> Column:
     """Issue priority ID to ticket priority: 1 stays 1, any other integer p
-    gives p - 1 with no clamping; a NULL or non-integer ID gives NULL."""
+    gives p - 1 with no clamping; a NULL or non-integer ID, or a result beyond
+    INT, gives NULL."""
     # \z, not $: a trailing line break does not make an integer.
-    p = F.when(priority_id.rlike(r"^[+-]?[0-9]+\z"), priority_id.try_cast("int"))
-    return F.when(p == 1, F.lit(1)).otherwise(F.try_subtract(p, F.lit(1))).cast("int")
+    p = F.when(priority_id.rlike(r"^[+-]?[0-9]+\z"), priority_id.try_cast("decimal(38,0)"))
+    return F.when(p == 1, F.lit(1)).otherwise((p - 1).try_cast("int"))
 
 
 def transition_code(status: Column) -> Column:

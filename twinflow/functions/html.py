@@ -1,8 +1,9 @@
 """Anchor extraction from ticket description HTML, without a DOM.
 
-Comments and scripts are removed first so that anchors inside them do not
-count; every remaining ``<a ...>`` is one reference, in document
-order.
+Comments and scripts are removed first, in one pass from the left, so that
+anchors inside them do not count and what looks like a comment inside a script or
+a quoted value hides nothing. Every remaining ``<a ...>`` is one reference,
+in document order.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from twinflow.functions.text import remove_ws
 
-COMMENT_PATTERN = "(?s)<!--.*?(?:-->|\\z)"
-SCRIPT_PATTERN = "(?is)<script\\b.*?(?:</script\\s*>|\\z)"
 # A quoted value is one unit, so a ">" or "href=" inside it ends or begins nothing.
 _OPEN_TAG = r"""<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)?>"""
+# Comments, script elements and, as group 1, any other tag: the leftmost decides what it is.
+_SCRIPT_TAG = _OPEN_TAG.replace("<a", "<script", 1)
+HIDDEN_PATTERN = rf"(?is)<!--.*?(?:-->|\z)|{_SCRIPT_TAG}.*?(?:</script\s*>|\z)|({_OPEN_TAG.replace('<a', '</?[a-z][^\s>]*+', 1)})"
 # An anchor without an end tag ends where the next one begins, or with the text.
 ANCHOR_PATTERN = rf"(?is){_OPEN_TAG}.*?(?=</a\s*>|<a[\s>]|\z)"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"']++)"""
@@ -27,7 +29,7 @@ INNER_PATTERN = rf"(?is)^{_OPEN_TAG}(.*)$"
 
 def strip_hidden(html: Column) -> Column:
     """Remove HTML comments and script elements."""
-    return F.regexp_replace(F.regexp_replace(html, COMMENT_PATTERN, ""), SCRIPT_PATTERN, "")
+    return F.when(html.rlike("(?i)<!--|<script"), F.regexp_replace(html, HIDDEN_PATTERN, "$1")).otherwise(html)
 
 
 def anchors(html: Column) -> Column:
@@ -44,6 +46,8 @@ def decode_entities(c: Column) -> Column:
     """
     # Each piece after a split on "&" starts with the rest of one reference.
     parts = F.split(c, "&")
+    # The few that nearly all values use are told apart without a search.
+    common = {"amp;": "&", "quot;": '"', "lt;": "<", "gt;": ">", "nbsp;": "\u00a0"}
     named = F.create_map(*[F.lit(x) for name, text in html5.items() if name.endswith(";") for x in (name[:-1], text)])
 
     def piece(p: Column) -> Column:
@@ -55,7 +59,10 @@ def decode_entities(c: Column) -> Column:
         valid = (code > 0) & (code < 0x110000) & ~code.between(0xD800, 0xDFFF)
         text = F.when(code.isNotNull(), _code_point(F.when(valid, code).otherwise(0xFFFD))).otherwise(
             F.try_element_at(named, F.regexp_extract(p, "^([A-Za-z][A-Za-z0-9]*);", 1)))
-        return F.when(text.isNull(), F.concat(F.lit("&"), p)).otherwise(F.concat(text, F.regexp_replace(p, "^[^;]*;", "")))
+        known = F
+        for name, char in common.items():
+            known = known.when(p.startswith(name), F.concat(F.lit(char), F.substring(p, len(name) + 1, 2 ** 31 - 1)))
+        return known.when(text.isNull(), F.concat(F.lit("&"), p)).otherwise(F.concat(text, F.regexp_replace(p, "^[^;]*;", "")))
 
     decoded = F.concat(F.element_at(parts, 1), F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), piece), ""))
     return F.when(c.contains("&"), decoded).otherwise(c)

@@ -7,25 +7,35 @@ explicit ``null`` without a second parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names of JSON integers; a record ID is a string or an integer.
 # Short decimals are numbers written with a fraction, such as 5.0.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL(38,0)"]
+# Each number outside strings, after all that stands before it.
+_NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse(payload: Column) -> Column:
     """Payload text to VARIANT; NULL when it is NULL or not one valid JSON value.
 
-    The parser stops after the first value. As the only element of an array,
-    a value can be followed by nothing but ``]``; where that might be the case,
-    it must also parse as the only member of an object.
+    The parser stops after the first value. Text that is valid both as the
+    only element of an array and as the value of an object's only member is
+    exactly one value: what could follow it in one place is an error in the other.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    value = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
-    return F.when(~payload.rlike(r"[}\]\"0-9a-z]\s*\]\s*\S*\s*$") | member.isNotNull(), value)
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
+
+
+def with_computed(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``value`` as column ``name``, computed once per row.
+
+    Filters on a plain column, or on fields of it, would be moved below it, each with
+    a copy of the expression. They stay above a generator.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def node(v: Column, path: str) -> Column:
@@ -50,23 +60,37 @@ def is_array(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>").isNotNull()
 
 
+def _number_as_written(source: Column, path: str) -> Column:
+    """The digits of a number at a path of ``source``; numbers become strings before they are parsed."""
+    return F.try_variant_get(F.try_parse_json(F.regexp_replace(source, _NUMBERS, '$1"$2"')), path, "string")
+
+
 def text(v: Column, path: str, source: Column | None = None) -> Column:
     """Text at a path: a JSON string as is, any other value as its JSON text.
 
     Missing keys and JSON null give NULL. ``source`` is the JSON that ``v`` came
-    from; with it, objects keep the order of their keys.
+    from; with it, objects keep the order of their keys and numbers are as written.
     """
     value = F.try_variant_get(v, path, "string")
     if source is None:
         return value
-    return F.when(is_object(v, path) | is_array(v, path), F.get_json_object(source, path)).otherwise(value)
+    # Almost all values are strings that look like neither, and need no second look.
+    return (F.when(value.rlike(r"^[\[{]") & (is_object(v, path) | is_array(v, path)), F.get_json_object(source, path))
+            .when(value.rlike(r"^-?[0-9][0-9.E-]*\z") & type_of(node(v, path)).rlike("^(DOUBLE|FLOAT|DECIMAL)"), _number_as_written(source, path))
+            .otherwise(value))
 
 
-def record_id(v: Column, path: str) -> Column:
-    """A record ID: a non-empty JSON string, or a JSON integer as its digits."""
+def record_id(v: Column, path: str, source: Column | None = None) -> Column:
+    """A record ID: a non-empty JSON string, or a JSON integer as its digits.
+
+    Integers beyond 38 digits are read from ``source``, the JSON that ``v`` came from.
+    """
     n = node(v, path)
     t = type_of(n)
     value = F.when(t == "STRING", F.try_variant_get(n, "$", "string")).when(
         t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\((?:19|[23]\d),0\)$"),
         F.try_variant_get(n, "$", "string"))
+    if source is not None:
+        digits = _number_as_written(source, path)
+        value = value.when(t.isin("DOUBLE", "FLOAT") & digits.rlike(r"^-?[0-9]+\z"), digits)
     return F.when(value != "", value)

@@ -271,8 +271,8 @@ EXTRACT_COMMENT_TEXT = _with(f"SELECT seq, {_comment_text('comment')} AS text FR
 FILTER_COMPLETE_ISSUES = _with("SELECT seq, kind, record_id FROM issues WHERE complete")
 _TICKET_STATUS = ("CAST(CASE status_name WHEN 'To Do' THEN 2 WHEN 'In Progress' THEN 3 WHEN 'Done' THEN 5 "
                   "ELSE 4 END AS INTEGER)")
-_PRIORITY_INT = "CASE WHEN regexp_matches(priority_id, '^[+-]?[0-9]+$') THEN TRY_CAST(priority_id AS INTEGER) END"
-_TICKET_PRIORITY = f"CAST(CASE WHEN {_PRIORITY_INT} = 1 THEN 1 ELSE {_PRIORITY_INT} - 1 END AS INTEGER)"
+_PRIORITY_INT = "CASE WHEN regexp_matches(priority_id, '^[+-]?[0-9]+$') THEN TRY_CAST(priority_id AS HUGEINT) END"
+_TICKET_PRIORITY = f"TRY_CAST(CASE WHEN {_PRIORITY_INT} = 1 THEN 1 ELSE {_PRIORITY_INT} - 1 END AS INTEGER)"
 _TRANSITION = "CASE WHEN status = 'Pending' THEN '21' WHEN status IN ('Resolved', 'Closed') THEN '31' ELSE '11' END"
 _ISSUE_PRIORITY = ("CAST(CASE WHEN priority = 'Low' THEN 1 WHEN priority = 'Medium' THEN 3 WHEN priority = 'High' "
                    "THEN 4 WHEN priority = 'Urgent' THEN 5 ELSE 2 END AS INTEGER)")

@@ -61,9 +61,7 @@ def type_payloads(rows: DataFrame) -> DataFrame:
     A row is corrupt when its payload is NULL, not JSON, not an object, or has
     no record ID (a non-empty string or an integer at the side's ID path).
     """
-    # Parse once into its own column: used by many conditional branches,
-    # the parse would otherwise run again in each.
-    rows = rows.withColumn("_v", J.parse(F.col("payload")))
+    rows = J.with_computed(rows, J.parse(F.col("payload")), "_v")
     v = F.col("_v")
     side, kind = F.col("side"), F.col("kind")
     is_ticket = side == "ticket"
@@ -76,16 +74,15 @@ def type_payloads(rows: DataFrame) -> DataFrame:
     def issue(path: str) -> Column:
         return F.when(is_issue_record, J.text(v, path, F.col("payload")))
 
-    record_id = (F.when(is_ticket, J.record_id(v, "$.freshdesk_webhook.id_numeric"))
-                 .when(is_issue_record, J.record_id(v, "$.id"))
-                 .when(is_issue_comment, J.record_id(v, "$.issue.id")))
+    record_id = (F.when(is_ticket, J.record_id(v, "$.freshdesk_webhook.id_numeric", F.col("payload")))
+                 .when(is_issue_record, J.record_id(v, "$.id", F.col("payload")))
+                 .when(is_issue_comment, J.record_id(v, "$.issue.id", F.col("payload"))))
     has_fields = J.is_object(v, "$.fields")
     complete = (has_fields & J.is_array(v, "$.fields.attachment")
                 & J.is_object(v, "$.fields.priority") & J.is_object(v, "$.fields.status"))
-    return rows.select(
+    return J.with_computed(rows, record_id, "record_id").select(
         "*",
-        record_id.alias("record_id"),
-        record_id.isNull().alias("corrupt"),
+        F.col("record_id").isNull().alias("corrupt"),
         ticket("ticket_subject").alias("subject"),
         F.when(is_ticket, J.text(v, "$.freshdesk_webhook.ticket_description", F.col("payload")))
         .when(is_issue_record, J.text(v, "$.fields.description", F.col("payload"))).alias("description"),

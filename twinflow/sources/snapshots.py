@@ -25,11 +25,11 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def _explode_list(latest: DataFrame, ticket_path: str, issue_path: str,
                   ticket_field: str, issue_field: str, out: str) -> DataFrame:
-    v = J.parse(F.col("payload"))
+    v = F.col("_v")
     is_ticket = F.col("side") == "ticket"
     items = F.when(is_ticket, F.try_variant_get(v, ticket_path, "array<variant>")).otherwise(
         F.try_variant_get(v, issue_path, "array<variant>"))
-    return (latest.select("side", "record_id", F.posexplode(items).alias("pos", "item"))
+    return (J.with_computed(latest, J.parse(F.col("payload")), "_v").select("side", "record_id", F.posexplode(items).alias("pos", "item"))
             .select("side", "record_id", F.col("pos").cast("int").alias("pos"),
                     F.when(is_ticket, J.text(F.col("item"), f"$.{ticket_field}"))
                     .otherwise(J.text(F.col("item"), f"$.{issue_field}")).alias(out)))
