@@ -14,12 +14,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from twinflow import jobs
+from twinflow.config import SyncConfig
 from twinflow.operators import links as K
-from twinflow.plans.sync import incremental_sync
+from twinflow.operators.commands import command_id
+from twinflow.plans.sync import incremental_sync, state_store
 from twinflow.schemas import CHANGE_LOG, ID_LINKS, TABLES
 from twinflow.sources import snapshots as S
 from twinflow.sources.tables import SyncInputs
-from twinflow.streaming import ingest, stateful
+from twinflow.streaming import decisions, ingest
 from twinflow.streaming import sync as stream_sync
 from twinflow.streaming.source import read_log_stream
 
@@ -108,7 +110,6 @@ def test_event_outcomes(spark, folder):
 
 
 def test_outcomes_with_every_busy_record_salted(spark, folder):
-    from twinflow.config import SyncConfig
     from twinflow.plans.batch import SyncPlan
     plan = SyncPlan(SyncInputs.from_dir(spark, folder), SyncConfig(hot_key_rows=2, hot_key_salts=3,
                                                                    seq_bucket_width=4))
@@ -161,8 +162,17 @@ def test_rejects_keep_the_raw_payload(spark, folder):
 
 @pytest.mark.parametrize("cuts", [[], [3, 11, 15]])
 def test_incremental_equals_whole(spark, folder, scratch, cuts):
-    got = incremental_sync(SyncInputs.from_dir(spark, folder), cuts, f"{scratch}/inc")
+    """However the log is cut, events get the same outcomes and each file is deleted once."""
+    inputs = SyncInputs.from_dir(spark, folder)
+    got = incremental_sync(inputs, cuts, f"{scratch}/inc")
     assert outcomes_of(got) == EXPECTED
+    sent = spark.read.parquet(f"{scratch}/inc/outbox").where("op = 'delete_attachment'")
+    deletes = sorted((r["seq"], r["pos"], r["attachment_id"], r["depends_on"]) for r in sent.collect())
+    upload = command_id(F.lit(3), "upload_attachment", F.lit(0))
+    assert deletes == [(1, 0, "5", None), (1, 1, "6", None), (20, 0, None, spark.range(1).select(upload).first()[0])]
+    files = state_store(spark, f"{scratch}/inc").read(len(cuts) + 1)["files"]
+    assert [r["record_id"] for r in files.collect()] == []  # the last write into issue 201 carried none
+    assert jobs.next_target_attachments(spark, folder).count() == 0
 
 
 def _land_in_parts(spark, folder, landing, cuts):
@@ -186,20 +196,19 @@ def test_streams_equal_batch_across_restart(spark, folder, scratch):
     links = K.scan_links(spark.read.parquet(f"{folder}/id_links.parquet"))
     last = S.last_comments(S.scan_threads(spark.read.parquet(f"{folder}/thread_snapshots.parquet")))
     landing = f"{scratch}/landing"
+    busy = SyncConfig(hot_key_rows=2, hot_key_salts=3, seq_bucket_width=4)  # every busy link is spread over tasks
     _land_in_parts(spark, folder, landing, [4, 9, 17])
     for _ in range(2):  # the second run restarts from the checkpoints and must add nothing
         stream = read_log_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-        _run(stateful.run_to_parquet(stateful.stream_update_toggle(stream, links),
-                                     f"{scratch}/toggle", f"{scratch}/toggle_ckpt"))
-        _run(stateful.run_to_parquet(stateful.stream_comment_echoes(stream, links, last),
-                                     f"{scratch}/echo", f"{scratch}/echo_ckpt"))
+        _run(decisions.start_toggles(stream, links, f"{scratch}/toggle", f"{scratch}/toggle_ckpt", busy))
+        _run(decisions.start_echoes(stream, links, last, f"{scratch}/echo", f"{scratch}/echo_ckpt", busy))
         _run(ingest.start_ingest(stream, f"{scratch}/ingest", f"{scratch}/ingest_ckpt"))
         _run(stream_sync.start_admit(stream, SyncInputs.from_dir(spark, folder), f"{scratch}/admit",
                                      f"{scratch}/admit_ckpt"))
-    toggles = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/toggle").select("seq", "link_oid", "forwarded").collect())
-    want = sorted(tuple(r) for r in jobs.toggle_updates(spark, folder).select("seq", "link_oid", "forwarded").collect())
+    toggles = sorted(tuple(r) for r in decisions.decisions(spark, f"{scratch}/toggle", decisions.TOGGLES).collect())
+    want = sorted(tuple(r) for r in jobs.toggle_updates(spark, folder).collect())
     assert toggles == want
-    echoes = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/echo").collect())
+    echoes = sorted(tuple(r) for r in decisions.decisions(spark, f"{scratch}/echo", decisions.ECHOES).collect())
     want = sorted(tuple(r) for r in jobs.replay_comments(spark, folder).select("seq", "link_oid", "forwarded").collect())
     assert echoes == want
     admitted = sorted(tuple(r) for r in stream_sync.admitted_creates(spark, f"{scratch}/admit").collect())
@@ -237,7 +246,6 @@ def test_late_offset_gets_a_decision(spark, scratch):
     for part, seqs in enumerate([[5, 7], [5, 6]]):
         rows = [(s, T0, "ticket", "update", ticket(10, ticket_description="d")) for s in seqs]
         spark.createDataFrame(rows, CHANGE_LOG).write.parquet(f"{scratch}/log/{part}")
-        stream = stateful.stream_update_toggle(read_log_stream(spark, f"{scratch}/log/*"), links)
-        _run(stateful.run_to_parquet(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
-    got = spark.read.schema(stateful.TOGGLE_OUTPUT).parquet(f"{scratch}/out").select("seq", "forwarded").collect()
+        _run(decisions.start_toggles(read_log_stream(spark, f"{scratch}/log/*"), links, f"{scratch}/out", f"{scratch}/checkpoint"))
+    got = decisions.decisions(spark, f"{scratch}/out", decisions.TOGGLES).select("seq", "forwarded").collect()
     assert sorted(map(tuple, got)) == [(5, True), (6, True), (7, False)]

@@ -202,6 +202,12 @@ def plan_attachment_deletes(spark: SparkSession, base: str) -> DataFrame:
     return flows.plan_attachment_deletes(_plan(spark, base))
 
 
+def next_target_attachments(spark: SparkSession, base: str) -> DataFrame:
+    """The files each record holds after a sync run, so that the next run deletes each of them once."""
+    files = flows.next_target_attachments(_plan(spark, base))
+    return sinks.write_version(files, f"{sinks.default_output_root(spark, base)}/target_attachments", 1)
+
+
 def plan_attachment_uploads(spark: SparkSession, base: str) -> DataFrame:
     return flows.plan_attachment_uploads(_plan(spark, base))
 

@@ -1,4 +1,4 @@
-"""Write commands: identity, order, address and storage of the outbox.
+"""Write commands: identity, order and address.
 
 A command is one remote write. ``step`` orders the commands of one event:
 1 attachment deletes, 2 the issue transition, 3 the record write or comment,
@@ -80,13 +80,3 @@ OUTBOX_COLUMNS = ["command_id", "seq", "step", "pos", "ordinal", "source_side",
                   "target_side", "target_id", "op", "method", "url", "attachment_id", "payload",
                   "depends_on"]
 
-
-def write_outbox(outbox: DataFrame, path: str, batch_id: int) -> None:
-    """Store one batch of commands as partition ``batch_id=N`` of ``path``.
-
-    Only that partition is replaced, so a retried batch rewrites the same
-    rows and earlier batches stay.
-    """
-    (outbox.select(*OUTBOX_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))

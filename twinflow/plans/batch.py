@@ -48,12 +48,37 @@ LAST_TEXTS_SCHEMA = T.StructType([T.StructField("link_oid", T.StringType()),
 ADMITTED_SCHEMA = T.StructType([T.StructField("side", T.StringType()),
                                 T.StructField("record_id", T.StringType()),
                                 T.StructField("seq", T.LongType())])
+LINKS_SCHEMA = T.StructType([T.StructField("link_oid", T.StringType()),
+                             T.StructField("issue_id", T.StringType()),
+                             T.StructField("ticket_id", T.StringType()),
+                             T.StructField("updated", T.BooleanType())])
+FILES_SCHEMA = T.StructType([T.StructField("side", T.StringType()),
+                             T.StructField("record_id", T.StringType()),
+                             T.StructField("pos", T.IntegerType()),
+                             T.StructField("attachment_id", T.StringType()),
+                             T.StructField("written_by", T.LongType()),
+                             T.StructField("written_op", T.StringType()),
+                             T.StructField("blob_key", T.StringType())])
+# The carried tables, with the keys whose rows a batch replaces.
+STATE_TABLES = {
+    "links": (LINKS_SCHEMA, ["link_oid"]),
+    "claims": (CLAIMS_SCHEMA, ["side", "record_id"]),
+    "last_texts": (LAST_TEXTS_SCHEMA, ["link_oid"]),
+    "admitted": (ADMITTED_SCHEMA, ["side", "record_id"]),
+    "files": (FILES_SCHEMA, ["side", "record_id"]),
+}
 
 
 def other_side(side: Column) -> Column:
     return F.when(side == "ticket", "issue").otherwise("ticket")
 
 
+def written_op(target_side: Column, kind: Column) -> Column:
+    """The command that carries an event's files: an upload each on an issue,
+    the record write itself on a ticket."""
+    return F.when(target_side == "issue", "upload_attachment").otherwise(kind)
+
+
 @dataclass(frozen=True)
 class SyncState:
     """What one batch hands to the next.
@@ -62,20 +87,30 @@ class SyncState:
     links updates and comments resolve against); ``claims``: records made
     known by creates acknowledged in earlier batches, which suppress later
     creates; ``last_texts``: the last comment text per link; ``admitted``:
-    the first create admitted per source record.
+    the first create admitted per source record; ``files``: the attachments
+    each record holds, listed ones by ID and written ones by the event and
+    command that wrote them, since only the remote knows their IDs.
     """
 
     links: DataFrame
     claims: DataFrame
     last_texts: DataFrame
     admitted: DataFrame
+    files: DataFrame
 
     @classmethod
-    def initial(cls, spark: SparkSession, id_links: DataFrame) -> "SyncState":
+    def initial(cls, spark: SparkSession, id_links: DataFrame, attachment_listings: DataFrame) -> "SyncState":
+        none = F.lit(None)
         return cls(links=K.scan_links(id_links),
                    claims=spark.createDataFrame([], CLAIMS_SCHEMA),
                    last_texts=spark.createDataFrame([], LAST_TEXTS_SCHEMA),
-                   admitted=spark.createDataFrame([], ADMITTED_SCHEMA))
+                   admitted=spark.createDataFrame([], ADMITTED_SCHEMA),
+                   files=S.scan_target_attachments(attachment_listings).select(
+                       "side", "record_id", "pos", "attachment_id", none.cast("long").alias("written_by"),
+                       none.cast("string").alias("written_op"), none.cast("string").alias("blob_key")))
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in STATE_TABLES}
 
 
 class SyncPlan:
@@ -88,7 +123,7 @@ class SyncPlan:
         self.materialize = materialize
         self.cfg = cfg or SyncConfig()
         self.spark = inputs.change_log.sparkSession
-        self.state = state or SyncState.initial(self.spark, inputs.id_links)
+        self.state = state or SyncState.initial(self.spark, inputs.id_links, inputs.attachment_listings)
         self.log = inputs.change_log if log is None else log
         self.run_id = uuid.uuid4().hex
 
@@ -357,6 +392,29 @@ class SyncPlan:
         return (rejected.join(payloads, "seq", "left")
                 .select("seq", "side", "kind", "reason", "payload"))
 
+    # -------------------------------------------------------------- files
+    @cached_property
+    def writes(self) -> DataFrame:
+        """Forwarded creates and updates with the record they write to. A
+        create's record is known once it is acknowledged."""
+        records = (self.resolved.select("seq", "record_id", "target_id")
+                   .unionByName(self.acked_creates.select("seq", "record_id", "target_id")))
+        return (self.forwarded.where(F.col("kind").isin(*L.RECORD_KINDS))
+                .join(records.where(F.col("target_id").isNotNull()), "seq")
+                .withColumn("target_side", other_side(F.col("side"))))
+
+    @cached_property
+    def file_changes(self) -> DataFrame:
+        """What the records written in this batch hold afterwards: the files of
+        the last write into each. A write without files leaves none (``gone``)."""
+        last = (self.writes.groupBy("target_side", "target_id").agg(F.max(F.struct("seq", "kind")).alias("w"))
+                .select(F.col("target_side").alias("side"), F.col("target_id").alias("record_id"),
+                        F.col("w.seq").alias("written_by"), written_op(F.col("target_side"), F.col("w.kind")).alias("written_op")))
+        refs = self.loaded.select(F.col("seq").alias("written_by"), "pos", "blob_key")
+        return (last.join(refs, "written_by", "left")
+                .select("side", "record_id", "pos", F.lit(None).cast("string").alias("attachment_id"),
+                        "written_by", "written_op", "blob_key", F.col("pos").isNull().alias("gone")))
+
     # ---------------------------------------------------------- next state
     @cached_property
     def link_flags(self) -> DataFrame:
@@ -367,26 +425,16 @@ class SyncPlan:
         return K.insert_links(self.creates.select("seq", "side", "record_id"),
                               self.inputs.create_acks, self.state.links)
 
-    def next_create_state(self) -> SyncState:
-        """The next state as far as creates change it: records claimed by
-        acknowledged creates and the creates admitted; links and last
-        comments pass through unchanged."""
+    def create_changes(self) -> dict[str, DataFrame]:
+        """State rows that creates change: records claimed by acknowledged
+        creates, and the creates admitted."""
         acked = self.acked_creates
-        claims = (self.state.claims
-                  .unionByName(acked.select("side", "record_id"))
-                  .unionByName(acked.select(other_side(F.col("side")).alias("side"),
-                                            F.col("target_id").alias("record_id")))
-                  .distinct())
-        admitted = self.state.admitted.unionByName(self.first_creates.select("side", "record_id", "seq"))
-        return SyncState(links=self.state.links, claims=claims, last_texts=self.state.last_texts,
-                         admitted=admitted)
-
-    def next_state(self) -> SyncState:
-        """The state the next batch starts from."""
-        creates = self.next_create_state()
-        batch_last = (self.linked_comments.groupBy("link_oid")
-                      .agg(F.max_by("text", "seq").alias("text")))
-        last_texts = (self.state.last_texts.join(batch_last, "link_oid", "left_anti")
-                      .unionByName(batch_last))
-        flags = self.link_flags.select("link_oid", "issue_id", "ticket_id", "updated")
-        return SyncState(links=flags, claims=creates.claims, last_texts=last_texts, admitted=creates.admitted)
+        claims = (acked.select("side", "record_id")
+                  .unionByName(acked.select(other_side(F.col("side")).alias("side"), F.col("target_id").alias("record_id"))))
+        return {"claims": claims.distinct(), "admitted": self.first_creates.select("side", "record_id", "seq")}
+
+    def state_changes(self) -> dict[str, DataFrame]:
+        """All state rows that this batch changes, by table of :data:`STATE_TABLES`."""
+        flags = self.link_flags.where(F.col("n_updates") > 0).select("link_oid", "issue_id", "ticket_id", "updated")
+        last_texts = self.linked_comments.groupBy("link_oid").agg(F.max_by("text", "seq").alias("text"))
+        return {"links": flags, "last_texts": last_texts, "files": self.file_changes, **self.create_changes()}

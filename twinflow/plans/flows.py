@@ -14,8 +14,8 @@ from twinflow.functions.codes import transition_code
 from twinflow.operators import builders as B
 from twinflow.operators import commands as C
 from twinflow.operators.sequencing import previous_within
-from twinflow.plans.batch import SyncPlan, other_side
-from twinflow.sources import snapshots as S
+from twinflow.plans.batch import SyncPlan, written_op
+from twinflow.sources.state import apply_changes
 
 
 def _forwarded(plan: SyncPlan, side: str, kind: str) -> DataFrame:
@@ -106,38 +106,33 @@ def sync_issue_comments(plan: SyncPlan) -> DataFrame:
 def plan_attachment_deletes(plan: SyncPlan) -> DataFrame:
     """Deletes of every attachment on the target of each forwarded update.
 
-    The first forwarded update into a target in the batch deletes what the
-    target's latest listing holds. A later one deletes the files the previous
-    forwarded update wrote into it; their IDs are not known yet, so
-    ``attachment_id`` is NULL and ``depends_on`` names the command that wrote
-    them. Events that fail validation delete nothing.
+    Each update deletes what the last write before it left on the target: one
+    earlier in this batch, or else what the carried state lists. IDs of files
+    that the sync itself wrote are not known yet, so ``attachment_id`` is NULL
+    and ``depends_on`` names the command that wrote them. Events that fail
+    validation delete nothing.
     """
-    fwd = (plan.forwarded.where(F.col("kind") == "update")
-           .join(plan.resolved.select("seq", "record_id", "target_id"), "seq")
-           .withColumn("target_side", other_side(F.col("side"))))
-    prev = previous_within(fwd.withColumn("prev_key", F.struct("seq", "side")),
-                           ["target_side", "target_id"], "seq", "prev_key",
-                           plan.cfg.seq_bucket_width, out="prev")
-    first = prev.where(~F.col("has_previous"))
-    later = prev.where(F.col("has_previous"))
-    listed = S.scan_target_attachments(plan.inputs.attachment_listings).select(
-        F.col("side").alias("target_side"), F.col("record_id").alias("target_id"),
-        F.col("pos").alias("pos"), "attachment_id")
-    from_listing = (first.join(listed, ["target_side", "target_id"])
-                    .select("seq", "side", "record_id", "target_side", "target_id", "pos",
-                            "attachment_id", F.lit(None).cast("string").alias("depends_on")))
-    # Files the previous write left: a ticket update carried them in its
-    # record write, an issue received them as one upload each.
-    written = plan.loaded.select(F.col("seq").alias("prev_seq"), F.col("pos").alias("ref_pos"))
-    from_previous = (later.select("*", F.col("prev.seq").alias("prev_seq"), F.col("prev.side").alias("prev_side"))
-                     .join(written, "prev_seq")
-                     .select("seq", "side", "record_id", "target_side", "target_id",
-                             F.col("ref_pos").alias("pos"), F.lit(None).cast("string").alias("attachment_id"),
-                             F.when(F.col("prev_side") == "issue",
-                                    C.command_id(F.col("prev_seq"), "update", F.lit(0)))
-                             .otherwise(C.command_id(F.col("prev_seq"), "upload_attachment", F.col("ref_pos")))
-                             .alias("depends_on")))
-    return from_listing.unionByName(from_previous)
+    writes = previous_within(plan.writes.withColumn("key", F.struct("seq", "kind")),
+                             ["target_side", "target_id"], "seq", "key", plan.cfg.seq_bucket_width, out="prev")
+    updates = writes.where(F.col("kind") == "update")
+    held = plan.state.files.select(F.col("side").alias("target_side"), F.col("record_id").alias("target_id"),
+                                   "pos", "attachment_id", "written_by", "written_op")
+    refs = plan.loaded.select(F.col("seq").alias("written_by"), "pos", F.lit(None).cast("string").alias("attachment_id"))
+    columns = ["seq", "side", "record_id", "target_side", "target_id", "pos", "attachment_id", "written_by", "written_op"]
+    deletes = (updates.where(~F.col("has_previous")).join(held, ["target_side", "target_id"]).select(*columns)
+               .unionByName(updates.where(F.col("has_previous"))
+                            .withColumn("written_by", F.col("prev.seq"))
+                            .withColumn("written_op", written_op(F.col("target_side"), F.col("prev.kind")))
+                            .join(refs, "written_by").select(*columns)))
+    place = F.when(F.col("written_op") == "upload_attachment", F.col("pos")).otherwise(0)
+    wrote = F.when(F.col("written_by").isNotNull(), C.command_id(F.col("written_by"), F.col("written_op"), place))
+    return deletes.select(*columns[:7], wrote.alias("depends_on"))
+
+
+def next_target_attachments(plan: SyncPlan) -> DataFrame:
+    """The files each record holds after the batch, listed or written."""
+    return (apply_changes(plan.state.files, plan.file_changes, ["side", "record_id"])
+            .select("side", "record_id", "pos", "attachment_id", "written_by", "blob_key"))
 
 
 def _to_json(*cols) -> F.Column:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinflow.sources import log as L
 from twinflow.sources import sinks
-from twinflow.streaming.batches import drop_seen
+from twinflow.streaming.batches import drop_seen, run_stream
 
 EVENT_COLUMNS = ["seq", "ts", "side", "kind", "record_id", "corrupt"]
 
@@ -36,11 +36,7 @@ def start_ingest(log_stream: DataFrame, out_root: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Start the ingestion stream; the checkpoint makes a restart resume
     after the last committed micro-batch."""
-    writer = (log_stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, out_root)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_stream(log_stream, lambda df, bid: ingest_batch(df, bid, out_root), checkpoint, available_now)
 
 
 def ingested_events(spark, out_root: str) -> DataFrame:
