@@ -18,10 +18,12 @@ from twinflow.operators import attachments as A
 from twinflow.operators import builders as B
 from twinflow.operators import commands as C
 from twinflow.operators import links as K
+from twinflow.operators import reconcile, repair
 from twinflow.operators import reports as R
 from twinflow.operators import text as X
 from twinflow.plans import flows
 from twinflow.plans.batch import SyncPlan
+from twinflow.plans.retry import RetryPlan, retried_events
 from twinflow.sources import log as L
 from twinflow.sources import sinks
 from twinflow.sources import snapshots as S
@@ -240,6 +242,22 @@ def next_id_links(spark: SparkSession, base: str) -> DataFrame:
     return sinks.write_version(links, f"{sinks.default_output_root(spark, base)}/id_links", 1)
 
 
+def repair_links(spark: SparkSession, base: str) -> DataFrame:
+    """Which links stay if every record may have one partner; the kept ones are stored as the next link table."""
+    repaired = repair.repair_links(scan_links(spark, base))
+    root = f"{sinks.default_output_root(spark, base)}/repaired_links"
+    repaired = sinks.write_version(repaired, f"{root}/all", 1)
+    sinks.write_version(repaired.where("kept").select("link_oid", "issue_id", "ticket_id", "updated"), f"{root}/id_links", 1)
+    return repaired
+
+
+def reconcile_records(spark: SparkSession, base: str) -> DataFrame:
+    """Linked records whose two sides disagree, and which side is newer."""
+    plan = _plan(spark, base)
+    pairs = K.next_id_links(plan.link_flags, plan.inserted_links)
+    return reconcile.reconcile_records(pairs, plan.ticket_records, plan.issue_records.where("complete"))
+
+
 # ---------------------------------------------------------------- creates
 def filter_unlinked_creates(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).unlinked_creates.select("seq", "side", "record_id")
@@ -264,6 +282,15 @@ def replay_comments(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).replay.select("seq", "link_oid", "text", "previous", "forwarded")
 
 
+def backfill_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Comments that only one of two linked records has; stored as commands in thread order."""
+    missing = reconcile.backfill_comments(scan_links(spark, base), _table(spark, base, "thread_snapshots"))
+    root = f"{sinks.default_output_root(spark, base)}/backfill"
+    missing = sinks.write_batch(missing, f"{root}/comments", 0)
+    sinks.write_batch(C.backfill_commands(missing), f"{root}/outbox", 0)
+    return missing
+
+
 # ----------------------------------------------------------------- flows
 def event_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).outcomes
@@ -274,6 +301,19 @@ def collect_rejects(spark: SparkSession, base: str) -> DataFrame:
     return sinks.write_batch(rejects, f"{sinks.default_output_root(spark, base)}/rejects", 0)
 
 
+def retry_undelivered(spark: SparkSession, base: str) -> DataFrame:
+    """Events that a finished run left behind, decided again with the links it made.
+
+    Commands of those that can go now are stored in an outbox, the others in a table of rejects.
+    """
+    plan = RetryPlan(_plan(spark, base))
+    root = f"{sinks.default_output_root(spark, base)}/retry"
+    retried = sinks.write_batch(retried_events(plan), f"{root}/events", 0)
+    sinks.write_batch(flows.outbox(plan), f"{root}/outbox", 0)
+    sinks.write_batch(plan.rejects, f"{root}/rejects", 0)
+    return retried
+
+
 def outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     return R.outcome_summary(_plan(spark, base).outcomes)
 
@@ -355,6 +395,16 @@ def pending_creates_report(spark: SparkSession, base: str) -> DataFrame:
     return R.pending_creates_report(create_ack_status(spark, base), _log(spark, base))
 
 
+def replication_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and flow: forwarded events, those the other side confirmed, and how long that took."""
+    plan = _plan(spark, base)
+    acks = (plan.inputs.create_acks.where("ok and target_id is not null").groupBy("seq").agg(F.min("acked_at").alias("confirmed_at"))
+            .join(plan.first_creates.select("seq"), "seq", "left_semi"))
+    width = plan.cfg.seq_bucket_width
+    confirmed = acks.unionByName(R.confirmations(plan.toggles, width)).unionByName(R.confirmations(plan.replay, width))
+    return R.replication_lag(plan.facts.select("seq", "ts").join(plan.forwarded, "seq"), confirmed)
+
+
 def status_history(spark: SparkSession, base: str) -> DataFrame:
     """Each record's stays in a status, with the time spent in each."""
     return R.status_history(_log(spark, base))

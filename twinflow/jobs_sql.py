@@ -408,3 +408,100 @@ SELECT CAST(timezone('UTC', v.ts) AS DATE) AS day, CASE WHEN f.side = 'ticket' T
   count(DISTINCT l.seq) AS n_events, count(*) AS n_files, CAST(sum(l.size) AS BIGINT) AS n_bytes
 FROM loaded l JOIN forwarded f ON l.seq = f.seq JOIN log1 v ON l.seq = v.seq
 WHERE f.kind IN ('create', 'update') GROUP BY ALL""")
+
+# ------------------------------------------------- after a finished run
+_OTHER = "CASE WHEN {0}side = 'ticket' THEN 'issue' ELSE 'ticket' END"
+_ACKED_FIRST = "SELECT f.seq, f.side, f.record_id, a.target_id FROM first_creates f JOIN good_acks a ON a.seq = f.seq"
+_INSERTED = """inserted AS (
+  SELECT a.seq, CASE WHEN side = 'issue' THEN record_id ELSE target_id END AS issue_id,
+    CASE WHEN side = 'ticket' THEN record_id ELSE target_id END AS ticket_id
+  FROM acked a WHERE NOT EXISTS (SELECT 1 FROM link_choice c WHERE c.side = a.side AND c.record_id = a.record_id)),
+all_links AS (SELECT issue_id, ticket_id FROM links UNION ALL SELECT issue_id, ticket_id FROM inserted)"""
+
+NEXT_TARGET_ATTACHMENTS = f"""WITH {CHAIN},
+listings AS (
+  SELECT side, record_id, TRY_CAST(payload AS JSON) AS j FROM attachment_listings
+  QUALIFY row_number() OVER (PARTITION BY side, record_id ORDER BY taken_at DESC, snapshot_id DESC) = 1),
+listed AS (
+  SELECT side, record_id, CAST(pos - 1 AS INTEGER) AS pos, json_extract_string(e, '$.id') AS attachment_id
+  FROM (SELECT side, record_id, {_LIST_ITEMS.format(t='ticket.attachments', i='fields.attachment')} AS items FROM listings),
+       unnest(items) WITH ORDINALITY AS t(e, pos)),
+writes AS (
+  SELECT {_OTHER.format('')} AS side, target_id AS record_id, max(seq) AS seq FROM (
+    SELECT f.seq, f.side, r.target_id FROM forwarded f JOIN resolved r ON r.seq = f.seq WHERE f.kind = 'update'
+    UNION ALL SELECT seq, side, target_id FROM ({_ACKED_FIRST})) GROUP BY ALL)
+SELECT side, record_id, pos, attachment_id, CAST(NULL AS BIGINT) AS written_by, CAST(NULL AS VARCHAR) AS blob_key
+FROM listed l WHERE NOT EXISTS (SELECT 1 FROM writes w WHERE w.side = l.side AND w.record_id = l.record_id)
+UNION ALL SELECT w.side, w.record_id, r.pos, NULL, w.seq, r.blob_key FROM writes w JOIN refs r ON r.seq = w.seq"""
+
+RECONCILE_RECORDS = f"""WITH {CHAIN}, {_INSERTED},
+t AS (SELECT e.*, l.ts AS at FROM ticket_records e JOIN log1 l ON l.seq = e.seq
+      QUALIFY row_number() OVER (PARTITION BY e.record_id ORDER BY l.ts DESC, e.seq DESC) = 1),
+i AS (SELECT e.*, l.ts AS at FROM issues e JOIN log1 l ON l.seq = e.seq WHERE e.complete
+      QUALIFY row_number() OVER (PARTITION BY e.record_id ORDER BY l.ts DESC, e.seq DESC) = 1),
+compared AS (
+  SELECT p.ticket_id, p.issue_id, t.seq AS ticket_seq, i.seq AS issue_seq,
+    CASE WHEN t.at > i.at OR (t.at = i.at AND t.seq > i.seq) THEN 'ticket' ELSE 'issue' END AS newer_side,
+    t.subject IS DISTINCT FROM i.summary AS subject_differs,
+    i.description IS DISTINCT FROM t.description AND i.description IS DISTINCT FROM {_desc_text('t.description')} AS description_differs,
+    ({_TRANSITION}, {_TICKET_STATUS}) NOT IN (('11', 2), ('21', 3), ('31', 4), ('31', 5)) AS status_differs,
+    {_TICKET_PRIORITY} IS DISTINCT FROM CASE {_ISSUE_PRIORITY} WHEN 1 THEN 1 ELSE {_ISSUE_PRIORITY} - 1 END AS priority_differs
+  FROM (SELECT DISTINCT * FROM all_links) p JOIN t ON t.record_id = p.ticket_id JOIN i ON i.record_id = p.issue_id)
+SELECT * FROM compared WHERE subject_differs OR description_differs OR status_differs OR priority_differs"""
+
+BACKFILL_COMMENTS = f"""WITH {CHAIN},
+lists AS (SELECT side, record_id, {_LIST_ITEMS.format(t='conversations', i='comments')} AS items,
+            json_type(j, CASE WHEN side = 'ticket' THEN '$.conversations' ELSE '$.comments' END) = 'ARRAY' AS readable FROM latest_threads),
+said AS (
+  SELECT side, record_id, CAST(pos - 1 AS INTEGER) AS pos,
+    CASE WHEN side = 'ticket' THEN json_extract_string(e, '$.body_text') ELSE json_extract_string(e, '$.body') END AS body
+  FROM lists, unnest(items) WITH ORDINALITY AS t(e, pos)
+  WHERE side = 'issue' OR json_extract_string(e, '$.private') IS DISTINCT FROM 'true'),
+nth AS (SELECT *, row_number() OVER (PARTITION BY side, record_id, body ORDER BY pos) AS k FROM said WHERE body IS NOT NULL)
+SELECT n.side, n.record_id, n.pos, c.target_id, n.body
+FROM nth n JOIN link_choice c ON c.rn = 1 AND c.side = n.side AND c.record_id = n.record_id
+JOIN lists l ON l.readable AND l.side <> n.side AND l.record_id = c.target_id
+WHERE NOT EXISTS (SELECT 1 FROM nth p WHERE p.side <> n.side AND p.record_id = c.target_id AND p.body = n.body AND p.k = n.k)"""
+
+REPLICATION_LAG = f"""WITH {CHAIN},
+linked AS (
+  SELECT seq, 'update' AS kind, link_oid, forwarded FROM toggles
+  UNION ALL SELECT seq, 'comment', link_oid, forwarded FROM replay),
+followed AS (
+  SELECT l.seq, lead(g.side) OVER w <> g.side AND NOT lead(l.forwarded) OVER w AS confirmed, lead(g.ts) OVER w AS confirmed_at
+  FROM linked l JOIN log1 g ON g.seq = l.seq WINDOW w AS (PARTITION BY l.kind, l.link_oid ORDER BY l.seq)),
+confirmed AS (
+  SELECT seq, confirmed_at FROM followed WHERE confirmed
+  UNION ALL SELECT seq, min(acked_at) FROM create_acks WHERE ok AND target_id IS NOT NULL GROUP BY seq),
+lags AS (
+  SELECT CAST(g.ts AS DATE) AS day, f.side, f.kind, (epoch_us(c.confirmed_at) - epoch_us(g.ts)) / 1000000 AS lag
+  FROM forwarded f JOIN log1 g ON g.seq = f.seq LEFT JOIN confirmed c ON c.seq = f.seq)
+SELECT day, side, kind, count(*) AS n_forwarded, count(lag) AS n_confirmed, quantile_disc(lag, 0.5) AS p50_seconds,
+  quantile_disc(lag, 0.95) AS p95_seconds, max(lag) AS max_seconds FROM lags GROUP BY ALL"""
+
+RETRY_UNDELIVERED = f"""WITH {CHAIN}, {_INSERTED},
+refused AS (
+  SELECT max(c.seq) AS seq, c.side, 'create' AS kind, c.record_id FROM creates c
+  JOIN content ct ON ct.seq = c.seq AND ct.content_ok JOIN gate g ON g.seq = c.seq AND g.ok
+  JOIN first_creates f ON f.side = c.side AND f.record_id = c.record_id
+  WHERE f.seq IN (SELECT seq FROM create_acks) AND f.seq NOT IN (SELECT seq FROM good_acks)
+    AND NOT EXISTS (SELECT 1 FROM all_links l WHERE c.record_id = CASE WHEN c.side = 'issue' THEN l.issue_id ELSE l.ticket_id END)
+  GROUP BY c.side, c.record_id),
+late AS (
+  SELECT r.seq, r.side, r.kind, r.record_id, i.seq AS link, CASE WHEN r.side = 'issue' THEN i.ticket_id ELSE i.issue_id END AS target_id
+  FROM resolved r LEFT JOIN inserted i ON i.seq < r.seq AND r.record_id = CASE WHEN r.side = 'issue' THEN i.issue_id ELSE i.ticket_id END
+  WHERE r.link_oid IS NULL QUALIFY row_number() OVER (PARTITION BY r.seq ORDER BY i.seq) = 1),
+replayed AS (
+  SELECT seq, row_number() OVER (PARTITION BY link ORDER BY seq) % 2 = 1 AS sent FROM late WHERE kind = 'update' AND link IS NOT NULL
+  UNION ALL
+  SELECT seq, text IS DISTINCT FROM CASE WHEN row_number() OVER w = 1 THEN last_body ELSE lag(text) OVER w END
+  FROM (SELECT l.*, t.text, c.last_body FROM late l JOIN comment_texts t ON t.seq = l.seq AND t.text IS NOT NULL
+        LEFT JOIN last_comments c ON c.side <> l.side AND c.record_id = l.target_id WHERE l.link IS NOT NULL)
+  WINDOW w AS (PARTITION BY link ORDER BY seq)),
+judged AS (
+  SELECT l.*, CASE WHEN link IS NULL THEN 'unlinked' WHEN l.kind = 'comment' AND p.sent IS NULL THEN 'incomplete' WHEN NOT p.sent THEN NULL
+                   WHEN NOT ct.content_ok THEN 'incomplete' WHEN NOT g.ok THEN 'missing_attachment' END AS reason, p.sent
+  FROM late l LEFT JOIN replayed p ON p.seq = l.seq LEFT JOIN content ct ON ct.seq = l.seq LEFT JOIN gate g ON g.seq = l.seq)
+SELECT seq, side, kind, record_id, CAST(NULL AS VARCHAR) AS target_id, 'forwarded' AS outcome, CAST(NULL AS VARCHAR) AS reason FROM refused
+UNION ALL SELECT seq, side, kind, record_id, target_id,
+  CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN sent THEN 'forwarded' ELSE 'suppressed' END, reason FROM judged"""

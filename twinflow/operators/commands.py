@@ -7,7 +7,7 @@ A command is one remote write. ``step`` orders the commands of one event:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinflow.config import SyncConfig
@@ -76,6 +76,22 @@ def address_commands(commands: DataFrame, cfg: SyncConfig = SyncConfig()) -> Dat
     return commands.withColumn("method", method).withColumn("url", url)
 
 
+def backfill_commands(comments: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
+    """A comment command for each row of ``side, record_id, pos, target_id, body``, numbered in thread order.
+
+    They answer no log event; their IDs come from the comment's place in its thread.
+    """
+    on_issue = F.col("side") == "ticket"
+    payload = F.when(on_issue, F.to_json(F.struct("body"))).otherwise(F.to_json(F.struct("body", F.lit(False).alias("private"))))
+    commands = comments.select(
+        F.sha2(F.concat_ws(":", F.lit("backfill"), "side", "record_id", F.col("pos").cast("string")), 256).alias("command_id"),
+        F.row_number().over(Window.partitionBy("side", "record_id").orderBy("pos")).alias("ordinal"), "pos",
+        F.col("side").alias("source_side"), F.col("record_id").alias("source_id"),
+        F.when(on_issue, "issue").otherwise("ticket").alias("target_side"), "target_id", F.lit("comment").alias("op"),
+        F.lit(None).cast("string").alias("attachment_id"), payload.alias("payload"))
+    return address_commands(commands, cfg)
+
+
 OUTBOX_COLUMNS = ["command_id", "seq", "step", "pos", "ordinal", "source_side", "source_id",
                   "target_side", "target_id", "op", "method", "url", "attachment_id", "payload",
                   "depends_on"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinflow.operators.sequencing import running_max_before
+from twinflow.operators.sequencing import previous_within, rank_within, running_max_before
 from twinflow.sources import log as L
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -104,6 +104,39 @@ def pending_creates_report(ack_status: DataFrame, log: DataFrame) -> DataFrame:
             .join(F.broadcast(latest), F.lit(True)).select("seq", "side", "record_id", "ts", age.alias("age_seconds")))
 
 
+def confirmations(events: DataFrame, width: int) -> DataFrame:
+    """``seq, confirmed_at`` of events whose link's next event is the other side's echo of them.
+
+    ``events`` are one kind's linked events with ``link_oid, seq, side, ts, forwarded``.
+    """
+    prior = previous_within(events.withColumn("_e", F.struct("seq", "side")), ["link_oid"], "seq", "_e", width, out="sent")
+    return (prior.where(F.col("has_previous") & ~F.col("forwarded") & (F.col("sent.side") != F.col("side")))
+            .select(F.col("sent.seq").alias("seq"), F.col("ts").alias("confirmed_at")))
+
+
+def replication_lag(forwarded: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Per (day, side, kind) of forwarded events: how many the other side confirmed, and how fast.
+
+    ``forwarded`` has ``seq, ts, side, kind``; ``confirmed`` at most one ``seq, confirmed_at`` each.
+    Percentiles are exact: lags are ranked in ranges of a minute, so no group is sorted in one task.
+    """
+    lag = F.unix_micros("confirmed_at") - F.unix_micros("ts")
+    group = ["day", "side", "kind"]
+    events = (forwarded.join(confirmed, "seq", "left")
+              .select(utc_day(F.col("ts")).alias("day"), "side", "kind", "seq", lag.alias("lag")))
+    counts = events.groupBy(*group).agg(F.count("*").alias("n_forwarded"), F.count("lag").alias("n_confirmed"))
+    ranked = rank_within(events.where("lag is not null"), group, ["lag", "seq"], 60_000_000)
+    seconds = F.col("lag") / 1_000_000
+
+    def percentile(percent: int) -> Column:
+        # The smallest rank that holds at least this share of the lags.
+        return F.max(F.when(F.col("n") == F.ceil(F.col("n_confirmed") * percent / 100), seconds))
+
+    lags = (ranked.join(counts, group).groupBy(*group)
+            .agg(percentile(50).alias("p50_seconds"), percentile(95).alias("p95_seconds"), F.max(seconds).alias("max_seconds")))
+    return counts.join(lags, group, "left").select(*group, "n_forwarded", "n_confirmed", "p50_seconds", "p95_seconds", "max_seconds")
+
+
 def status_history(log: DataFrame) -> DataFrame:
     """One row per stay of a record in a status, numbered by time.
 
