@@ -8,6 +8,7 @@ in document order.
 
 from __future__ import annotations
 
+import json
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -48,7 +49,8 @@ def decode_entities(c: Column) -> Column:
     parts = F.split(c, "&")
     # The few that nearly all values use are told apart without a search.
     common = {"amp;": "&", "quot;": '"', "lt;": "<", "gt;": ">", "nbsp;": "\u00a0"}
-    named = F.create_map(*[F.lit(x) for name, text in html5.items() if name.endswith(";") for x in (name[:-1], text)])
+    # One constant, which Spark turns into a map while planning.
+    named = F.from_json(F.lit(json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})), "map<string,string>")
 
     def piece(p: Column) -> Column:
         digits = F.regexp_extract(p, "^#0*([0-9]*);", 1)

@@ -182,7 +182,7 @@ def _lookup_plan(spark: SparkSession, base: str) -> SyncPlan:
 
 def load_attachment_content(spark: SparkSession, base: str) -> DataFrame:
     plan = _lookup_plan(spark, base)
-    return plan.loaded_with_sizes.select("seq", "pos", "side", "blob_key", "found", "size")
+    return A.load_sizes(plan.refs, plan.inputs.blobs)
 
 
 def missing_blobs_report(spark: SparkSession, base: str) -> DataFrame:

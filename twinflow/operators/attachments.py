@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinflow.functions import html as H
+from twinflow.functions.json import with_computed
 from twinflow.functions.text import remove_ws
 
 
 def extract_ticket_attachments(ticket_records: DataFrame) -> DataFrame:
     """One row per anchor of each ticket description: ``seq, pos, href,
     attachment_id, name``. Ordinary hyperlinks get a NULL ID."""
-    return (ticket_records.where(F.col("description").isNotNull())
-            .select("seq", F.posexplode(H.anchors(F.col("description"))).alias("pos", "a"))
-            .select("seq", F.col("pos").cast("int").alias("pos"), H.href(F.col("a")).alias("href"),
-                    F.col("a"))
-            .select("seq", "pos", "href", H.attachment_id(F.col("href")).alias("attachment_id"),
+    anchors = (ticket_records.where(F.col("description").isNotNull())
+               .select("seq", F.posexplode(H.anchors(F.col("description"))).alias("pos", "a")))
+    # The address decides which anchors count, so filters on it must not compute it anew.
+    return (with_computed(anchors, H.href(F.col("a")), "href")
+            .select("seq", F.col("pos").cast("int").alias("pos"), "href", H.attachment_id(F.col("href")).alias("attachment_id"),
                     H.anchor_name(F.col("a")).alias("name")))
 
 
@@ -81,6 +82,11 @@ def with_sizes(loaded: DataFrame, blobs: DataFrame) -> DataFrame:
     return loaded.join(blob_sizes(blobs), ["side", "blob_key"], "left")
 
 
+def load_sizes(refs: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Each reference with ``found`` and ``size``, by one lookup: stored content always has a length."""
+    return with_sizes(refs, blobs).select("seq", "pos", "side", "blob_key", F.col("size").isNotNull().alias("found"), "size")
+
+
 def gate_on_attachments(records: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per create or update event: ``n_refs``, ``n_found`` and ``ok`` (all found)."""
     per_event = loaded.groupBy("seq").agg(

@@ -179,10 +179,13 @@ class SyncPlan:
     def issue_elements(self) -> DataFrame:
         return A.explode_issue_attachments(self.issue_records)
 
+    @cached_property
+    def refs(self) -> DataFrame:
+        return A.attachment_refs(self.ticket_anchors, self.issue_elements)
+
     @cached_property
     def loaded(self) -> DataFrame:
-        refs = A.attachment_refs(self.ticket_anchors, self.issue_elements)
-        return self._stage(A.load_attachment_content(refs, self.inputs.blobs), "loaded")
+        return self._stage(A.load_attachment_content(self.refs, self.inputs.blobs), "loaded")
 
     @cached_property
     def bundles(self) -> DataFrame:
