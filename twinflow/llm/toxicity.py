@@ -11,6 +11,7 @@ aimed at someone. All weights come from labelled documents.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinflow.llm.common import by_text_size, stored, texts_of
+from twinflow.llm.common import by_text_size, texts_of
+from twinflow.session import remove_folder, stage, stage_folder
 
 WORD = re.compile(r"[^\W_]+(?:['’*@$!0-9][^\W_]+)*")
 #: Beginnings of words that the lexicon may hold in place of whole words.
@@ -149,15 +151,14 @@ def features(text: str, lexicon: dict[str, float], automaton: LexiconAutomaton,
     return [1.0, *(np.log1p(sums[name]) for name in FEATURES[1:])]
 
 
-def learn_lexicon(labelled: DataFrame, min_documents: int = 3, min_evidence: float = 1.5, size: int = 5000) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, min_documents: int = 3, min_evidence: float = 1.5) -> dict[str, float]:
     """Words and stems that toxic documents have far more often than others.
 
-    ``labelled`` has ``text`` and ``toxic``. Evidence is the logarithm of how many
-    times likelier a toxic document is to have the entry, less two standard
-    errors. Copies of a text count once. A stem is kept only where it covers
-    more than one word does.
+    ``labelled`` has ``text`` and ``toxic``, each text once. Evidence is the logarithm
+    of how many times likelier a toxic document is to have the entry, less two
+    standard errors. A stem is kept only where it covers more than one word does.
+    Every entry with enough evidence counts, so the lexicon grows with what the labels show.
     """
-    labelled = labelled.select("text", "toxic").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), 1))
     stems = F.flatten(F.transform(words, lambda w: F.array(*[
         F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEM_LETTERS])))
@@ -170,13 +171,17 @@ def learn_lexicon(labelled: DataFrame, min_documents: int = 3, min_evidence: flo
     clean = F.col("n") - F.col("t")
     evidence = (F.log((F.col("t") + 0.5) / (totals["t"] + 1)) - F.log((clean + 0.5) / (totals["c"] + 1))
                 - 2 * F.sqrt(1 / (F.col("t") + 0.5) + 1 / (clean + 0.5)))
-    best = (counts.select("entry", "t", evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc(F.col("evidence") * F.sqrt("t")), "entry").limit(size).collect())
+    best = counts.select("entry", "t", evidence.alias("evidence")).where(F.col("evidence") >= min_evidence).collect()
     found = {r["entry"]: (r["t"], r["evidence"]) for r in best}
+    most: dict[str, int] = {}  # documents of the most frequent word that begins so
+    for word, (t, _) in found.items():
+        for n in STEM_LETTERS:
+            if not word.endswith("*") and len(word) >= n:
+                most[word[:n]] = max(t, most.get(word[:n], 0))
 
     def one_word(stem: str) -> bool:
         """A single word makes up nearly all that the stem covers."""
-        return any(not w.endswith("*") and w.startswith(stem[:-1]) and t >= 0.9 * found[stem][0] for w, (t, _) in found.items())
+        return most.get(stem[:-1], 0) >= 0.9 * found[stem][0]
 
     stems = {e for e in found if e.endswith("*") and not one_word(e)}
     return {e: float(evidence) for e, (_, evidence) in found.items()
@@ -198,18 +203,26 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, rounds: int = 40) ->
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000) -> ToxicityModel:
     """Learn the lexicon from all labelled documents, the weights from at most ``sample_rows``.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0, 1; others are left out). Without both kinds
-    of documents the model finds nothing toxic.
+    ``labels`` has ``doc_id`` and ``toxic`` (0, 1; others are left out). Copies of a text
+    count once, as toxic if one of them is. Without both kinds of documents the
+    model finds nothing toxic.
     """
+    spark, texts = docs.sparkSession, texts_of(docs)
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
-    labelled = stored(texts_of(docs).join(marks, "doc_id"))
+    once = (texts.select("doc_id", F.xxhash64("text").alias("same")).join(marks, "doc_id")
+            .groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).drop("same"))
+    folder = stage_folder(spark, f"labelled-{uuid.uuid4().hex}")
+    labelled = stage(texts.join(once, "doc_id"), folder)
     model = ToxicityModel(learn_lexicon(labelled))
     if model.lexicon:
-        rows = (labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+        # The sample is drawn by ID; its texts stay where they are.
+        sample = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+        rows = (labelled.join(F.broadcast(sample), "doc_id", "left_semi")
                 .mapInArrow(_features(model), "doc_id long, found array<double>, toxic int")).select("found", "toxic").collect()
         model.weights = fit(np.array([r["found"] for r in rows]), np.array([r["toxic"] for r in rows], float)).tolist()
     else:
         model.weights[-1] = -10.0
+    remove_folder(spark, folder)
     return model
 
 
