@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 def read_blob_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``blobs`` table that the files below ``folder`` stand for.
 
-    ``fetched_at`` is a file's last change; the media type isn't known. Files are
-    opened only where a query reads their ``content``.
+    ``fetched_at`` is a file's last change; the media type isn't known. Spark passes
+    over files without bytes, so an empty attachment kept this way counts as never
+    fetched; add such rows with ``unionByName``.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     parts = F.split(F.col("path"), "/")
