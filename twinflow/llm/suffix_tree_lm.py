@@ -1,17 +1,22 @@
-"""Language-model scores by a probabilistic suffix tree, beside word frequencies.
-
-The tree predicts each byte of a text from the longest context it holds. A
-context is kept if it is frequent and predicts otherwise than its own end does
-(a divergence test). Frequency bounds the tree: no more than ``1 / min_share``
-contexts of one length can each have that share of the text. As an
-automaton, the tree scores many stretches of text in step.
+"""Language-model scores by a probabilistic suffix tree over words, beside word frequencies.
+
+A state of the tree is a context: the last one to ``depth`` words. Every context
+that occurs twice is a candidate, so the tree grows with the corpus. It is
+retained if it predicts its next words better than its own end does, each
+occurrence judged by all the others (a divergence test). A word's probability
+comes from the longest retained context before it.
+
+The tree is never in one place. Texts are read in runs of a few megabytes. A run
+asks for the counts of its distinct word sequences, in ranges of their hashes, and
+the sums over all runs come back to it. Longer sequences are asked for only where
+the shorter context occurs often enough.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,219 +25,226 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinflow.llm.common import by_text_size, lowered, stored, texts_of
-from twinflow.llm.exact_dedup import FILTER, filter_rows, merge_filters, merged_counts
 
-#: Longest context in bytes; with the byte that follows it fills 48 bits.
-DEPTH = 5
-#: Stands at the end of a text, and before its start.
-END = b"\n"
-#: Bytes of text that one lane of the automaton reads.
-LANE = 512
+#: Times that a context must occur in the training texts.
+LEAST = 2
+#: Bits that a context must save over its own end, on all its occurrences.
+MIN_GAIN = 10
+#: Gains are summed as whole parts of a bit, so that sums don't depend on their order.
+PARTS = 1024
+#: Joins the hashes of neighbouring words.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Sequences of two words and more are told apart by the upper 48 bits of their hash.
+UPPER = np.uint64(0xFFFFFFFFFFFF0000)
 
 
-def as_symbols(text: bytes) -> bytes:
-    """The text's words, each with a space after it but the last, and the end."""
-    return b" ".join(text.split()) + END
+def to_planes(numbers: np.ndarray, kind: str = "<i8") -> bytes:
+    """All lowest bytes, then all next ones, and so on: Spark's compression drops the zeros."""
+    numbers = np.ascontiguousarray(numbers, kind)
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
 
 
-@dataclass
-class SuffixTree:
-    """The tree as an automaton: states are contexts, one row each in both tables."""
+def from_planes(data: bytes, kind: str = "<i8") -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
-    symbols: np.ndarray  # of each byte; bytes never seen share the last one
-    moves: np.ndarray
-    log10: np.ndarray
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text, all stretches in step.
+class Sequences(NamedTuple):
+    """The word sequences of one length in a run."""
 
-        A stretch first reads the ``DEPTH`` bytes before it, which lead to the
-        state that the whole text before it would lead to.
-        """
-        owners, lanes = [], []
-        for i, text in enumerate(texts):
-            coded = self.symbols[np.frombuffer(END * DEPTH + text, np.uint8)]
-            for at in range(0, len(text), LANE):
-                owners.append(i)
-                lanes.append(coded[at:at + LANE + DEPTH])
-        order = np.argsort([-len(x) for x in lanes], kind="stable")
-        sizes = np.array([len(lanes[i]) for i in order])
-        grid = np.zeros((LANE + DEPTH, len(lanes)), np.int32)
-        for column, i in enumerate(order):
-            grid[:len(lanes[i]), column] = lanes[i]
-        width, state, total = self.moves.shape[1], np.zeros(len(lanes), np.int64), np.zeros(len(lanes))
-        moves, log10 = self.moves.ravel(), self.log10.ravel()
-        for step in range(sizes[0] if len(sizes) else 0):
-            live = np.searchsorted(-sizes, -step, side="left")  # longer lanes come first
-            at = state[:live] * width + grid[step, :live]
-            if step >= DEPTH:
-                total[:live] += log10[at]
-            state[:live] = moves[at]
-        return np.bincount(np.array(owners, int)[order], total, len(texts)) if len(texts) else np.zeros(0)
-
-
-def count_contexts(docs: DataFrame, slices: int) -> DataFrame:
-    """``(gram, times)``: how often each ``DEPTH`` bytes and the next one occur in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = None
-        for batch in by_text_size(batches, "text", 4 << 20):
-            texts = [as_symbols(t) for t in lowered(batch.column("text"))]
-            data = np.frombuffer(b"".join(END * DEPTH + t for t in texts), np.uint8).astype(np.int64)
-            grams = np.zeros(len(data) - DEPTH, np.int64)
-            for i in range(DEPTH + 1):
-                grams = (grams << 8) | data[i:len(data) - DEPTH + i]
-            starts = np.cumsum([0, *(len(t) + DEPTH for t in texts[:-1])])
-            inside = np.ones(len(data), bool)  # of windows that end within their own text
-            inside[(starts[:, None] + np.arange(-DEPTH, 0)).ravel()] = False
-            part = np.unique(grams[inside[:len(grams)]] << 8, return_counts=True)
-            counted = part if counted is None else merge_filters([counted, part])
-        if counted is not None:
-            yield filter_rows(*counted, slices)
-
-    filters = texts_of(docs).mapInArrow(count, FILTER)
-    return merged_counts(filters).select(F.shiftright("fingerprint", 8).alias("gram"), "times")
-
-
-def grow_tree(grams: DataFrame, min_share: float = 5e-5, min_gain: float = 20.0) -> SuffixTree:
-    """Choose contexts and smooth what follows them.
-
-    ``min_gain``: bits that a context must save over its own end, on all its
-    occurrences, to be kept. What follows a context is mixed with what follows
-    its end, the more so the more different bytes follow.
-    """
-    total = grams.agg(F.sum("times")).first()[0] or 0
-    least, levels = max(2, int(min_share * total)), []
-    for depth in range(DEPTH + 1):
-        level = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("gram")).agg(F.sum("times").alias("times"))
-        context = F.shiftright("gram", 8).alias("context")
-        frequent = level.groupBy(context).agg(F.sum("times").alias("all")).where(F.col("all") >= (least if depth else 0))
-        levels.append(level.withColumn("context", context).join(frequent, "context").select("gram", "times").toArrow())
-    followers: dict[bytes, np.ndarray] = {b"": np.zeros(256)}
-    for depth, level in enumerate(levels):
-        for gram, times in zip(level["gram"].to_pylist(), level["times"].to_pylist()):
-            data = gram.to_bytes(depth + 1, "big")
-            followers.setdefault(data[:-1], np.zeros(256, np.float32))[data[-1]] = times
-    seen = np.flatnonzero(followers[b""])
-    symbols = np.full(256, len(seen), np.int32)
-    symbols[seen] = np.arange(len(seen))
-    chance = {b"": (followers[b""] + 0.5) / (followers[b""].sum() + 128)}
-    kept = {b""}
-    for context in sorted(followers, key=len)[1:]:
-        counts, shorter = followers[context], chance[context[1:]]
-        variety = np.count_nonzero(counts)
-        chance[context] = ((counts + variety * shorter) / (counts.sum() + variety)).astype(np.float32)
-        has = counts > 0
-        if (counts[has] * np.log2(chance[context][has] / shorter[has])).sum() >= min_gain:
-            # With all its parts, so that each state follows from the one before.
-            kept |= {context[a:b] for a in range(len(context)) for b in range(a + 1, len(context) + 1)}
-    states = sorted(kept, key=lambda c: (len(c), c))
-    number = {c: i for i, c in enumerate(states)}
-    moves = np.zeros((len(states), len(seen) + 1), np.int32)
-    log10 = np.zeros((len(states), len(seen) + 1), np.float32)
-    unseen = np.flatnonzero(followers[b""] == 0)
-    for i, context in enumerate(states):
-        moves[i] = moves[number[context[1:]]] if context else 0
-        for symbol, byte in enumerate(seen.tolist()):
-            longer = number.get(context + bytes([byte]))
-            if longer is not None:
-                moves[i, symbol] = longer
-        log10[i, :-1] = np.log10(chance[context][seen])
-        log10[i, -1] = np.log10(chance[context][unseen[0]]) if len(unseen) else 0
-    return SuffixTree(symbols, moves, log10)
-
-
-def word_statistics(docs: DataFrame, learns: Column, slices: int) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, train_tokens, base_score)`` by word frequencies.
-
-    Texts are read in runs of a few megabytes. Each run asks for the counts of its
-    distinct words, in ranges of their 64-bit hashes, so the most frequent word
-    is asked for once per run. The counts come back to the run that asked.
+    ends: np.ndarray  # where they end
+    keys: np.ndarray  # distinct hashes, ascending
+    some: np.ndarray  # one of the ends for each key
+    key_at: np.ndarray  # number of the key at each token, where one ends
+    times: np.ndarray | None  # in all training texts, by key; None if not asked yet
+
+
+class Run:
+    """Some texts, and what the answers so far tell of their word sequences.
+
+    ``answers`` has by number of the question the sums, and whether this run was the
+    first to ask. Of the sequences, those of up to ``counted`` words have their counts.
+    Questions 1 to ``longest`` are about the counts of sequences of so many words, the
+    next ones about the different words that follow each, then their gains.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, "text"):
-            number, parts, own = {b"": 0}, [], np.zeros(1, np.int64)
-            for text in lowered(batch.column("text")):
-                words, times = np.unique([0, *[number.setdefault(w, len(number)) for w in text.split()]], return_counts=True)
-                parts.append((words, times))
-            own = np.zeros(len(number), np.int64)
-            for (words, times), learn in zip(parts, batch.column("learns").to_pylist()):
-                if learn:
-                    own[words] += times
-            hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in number], np.uint64)
-            order = np.argsort(hashes)
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            doc_ids = batch.column("doc_id").to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in (
-                (uuid.uuid4().hex, pa.string()), ([None if d is None else d for d in doc_ids], pa.list_(pa.int64())),
-                (np.cumsum([len(w) for w, _ in parts]).astype("<i8").tobytes(), pa.binary()),
-                (place[np.concatenate([w for w, _ in parts])].astype("<u4").tobytes(), pa.binary()),
-                (np.concatenate([t for _, t in parts]).astype("<u4").tobytes(), pa.binary()),
-                (hashes[order].tobytes(), pa.binary()), (own[order].astype("<u4").tobytes(), pa.binary()))],
-                ["run", "doc_ids", "ends", "words", "times", "hashes", "own"])
-
-    runs = stored(docs.select("doc_id", "text", learns.alias("learns")).mapInArrow(
-        read, "run string, doc_ids array<long>, ends binary, words binary, times binary, hashes binary, own binary"))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
-        for batch in batches:
-            for run, hashes, own in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes, own = np.frombuffer(hashes, np.uint64), np.frombuffer(own, "<u4")
-                ends = [0, *np.searchsorted(hashes, cuts).tolist(), len(hashes)]
-                rows = [(i, run, hashes[a:b].tobytes(), own[a:b].tobytes()) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
-                                                 ["slice", "run", "hashes", "own"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        runs, hashes = table["run"].to_pylist(), [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
-        words, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([np.frombuffer(o, "<u4") for o in table["own"].to_pylist()]), len(words)).astype("<i8")
-        parts = np.split(counts[at], np.cumsum([len(h) for h in hashes])[:-1])
-        first = [1] + [0] * (len(runs) - 1)  # the slice's own sums are in one row
-        return pa.table({"run": runs, "slice": table["slice"], "counts": [p.tobytes() for p in parts],
-                         "tokens": [int(counts.sum()) * f for f in first], "distinct": [int((counts > 0).sum()) * f for f in first]})
-
-    answers = stored(runs.select("run", "hashes", "own").mapInArrow(ask, "slice int, run string, hashes binary, own binary")
-                     .groupBy("slice").applyInArrow(answer, "run string, slice int, counts binary, tokens long, distinct long"))
-    sums = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
-    n, v = sums[0] or 0, sums[1] or 0
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_ids, ends, words, times, got in zip(*(c.to_pylist() for c in batch.columns)):
-                counts = np.concatenate([np.frombuffer(g["counts"], "<i8") for g in got])[np.frombuffer(words, "<u4")]
-                times = np.frombuffer(times, "<u4").astype(np.int64)
-                starts = np.concatenate(([0], np.frombuffer(ends, "<i8")[:-1]))
-                logs = times * (np.log10(counts + 0.5) - np.log10(n + 0.5 * (v + 1)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array(np.add.reduceat(times, starts)), pa.array(np.add.reduceat(times * (counts > 0), starts)),
-                     pa.array(np.full(len(doc_ids), n, np.int64)), pa.array(np.add.reduceat(logs, starts))],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"])
-
-    got = answers.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("slice", "counts"))).alias("got"))
-    return (runs.select("run", "doc_ids", "ends", "words", "times").join(got, "run").drop("run")
-            .mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double"))
-
-
-def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
+    def __init__(self, row: dict, answers: dict[int, tuple[np.ndarray, np.ndarray]], counted: int, longest: int):
+        self.answers, self.longest = answers, longest
+        hashes = np.frombuffer(row["hashes"], "<u8")
+        tokens = np.concatenate(([0], from_planes(row["tokens"], "<u4")))  # an end stands before the first text
+        lengths = from_planes(row["lengths"])
+        self.starts = np.cumsum([1, *lengths[:-1]])
+        self.learns = np.concatenate(([False], np.repeat(np.frombuffer(row["learns"], bool), lengths)))
+        place = np.arange(len(tokens)) - np.concatenate(([0], np.repeat(self.starts, lengths)))
+        words = value = hashes[tokens]
+        asked, self.sequences = np.ones(len(tokens), bool), []
+        for size in range(1, longest + 1):
+            if size > 1:
+                before = self.sequences[-1]
+                frequent = np.zeros(len(tokens), bool)
+                frequent[before.ends] = (before.times >= LEAST)[before.key_at[before.ends]]
+                asked = np.concatenate(([False], frequent[:-1])) & (place >= size - 2)
+                value = np.concatenate(([np.uint64(0)], value[:-1])) * STEP + words
+            ends = np.flatnonzero(asked)
+            keys, some, number = np.unique(value[ends] & UPPER if size > 1 else value, return_index=True, return_inverse=True)
+            key_at = np.zeros(len(tokens), np.int64)
+            key_at[ends] = number
+            times = answers.get(size, (np.zeros(0, np.int64),))[0] if size <= counted else None
+            self.sequences.append(Sequences(ends, keys, ends[some], key_at, times))
+            if times is None:
+                break
+
+    def question(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and this run's share of their sums."""
+        if number <= self.longest:
+            found = self.sequences[number - 1]
+            return found.keys, np.bincount(found.key_at[found.ends], self.learns[found.ends], len(found.keys))
+        size = (number - self.longest - 1) % (self.longest - 1) + 1
+        context, longer = self.sequences[size - 1], self.sequences[size]
+        if number < 2 * self.longest:
+            first = self.answers[size + 1][1] if size + 1 in self.answers else np.zeros(0, bool)
+            share = np.bincount(context.key_at[longer.some[first] - 1], minlength=len(context.keys))
+        else:
+            share = self.gains[size - 1]
+        chosen = context.times >= LEAST
+        return context.keys[chosen], share[chosen]
+
+    def of_contexts(self, first_question: int, size: int) -> np.ndarray:
+        """Answers about contexts of ``size`` words, by key."""
+        context = self.sequences[size - 1]
+        result = np.zeros(len(context.keys), np.int64)
+        if first_question + size in self.answers:
+            result[context.times >= LEAST] = self.answers[first_question + size][0]
+        return result
+
+    def chances(self, total: int, distinct: int, without_itself: bool) -> Iterator[tuple[Sequences, np.ndarray, np.ndarray, np.ndarray]]:
+        """By length of context: the contexts, the places after them, and the chance there by the shorter and by this context.
+
+        ``without_itself``: as if the place itself had not been learnt from.
+        """
+        own, words = int(without_itself), self.sequences[0]
+        chance = (np.maximum(words.times[words.key_at] - own, 0) + 0.5) / (max(total - own, 0) + 0.5 * (distinct + 1))
+        yield words, np.arange(len(chance)), chance, chance
+        for size in range(1, self.longest):
+            context, longer = self.sequences[size - 1], self.sequences[size]
+            at = longer.ends[self.learns[longer.ends]] if without_itself else longer.ends
+            times, key = longer.times[longer.key_at[at]], context.key_at[at - 1]
+            variety = self.of_contexts(self.longest, size)[key] - (own & (times == 1))
+            shorter = chance[at]
+            chance[at] = (times - own + variety * shorter) / (context.times[key] - own + variety)
+            yield context, at, shorter, chance[at]
+
+    def learn_gains(self, total: int, distinct: int) -> None:
+        """What each context saves over its own end, in parts of a bit."""
+        self.gains = []
+        for context, at, shorter, chance in list(self.chances(total, distinct, True))[1:]:
+            saved = np.rint(np.log2(chance / shorter) * PARTS)
+            self.gains.append(np.bincount(context.key_at[at - 1], saved, len(context.keys)))
+
+    def scores(self, total: int, distinct: int) -> list[np.ndarray]:
+        """By text: tokens, known tokens, and log10 by word frequency and by the tree."""
+        steps = self.chances(total, distinct, False)
+        words, _, chance, _ = next(steps)
+        base, best = np.log10(chance), chance.copy()
+        for size, (context, at, _, chance) in enumerate(steps, 1):
+            retained = self.of_contexts(2 * self.longest - 1, size)[context.key_at[at - 1]] >= MIN_GAIN * PARTS
+            best[at[retained]] = chance[retained]
+        return [np.add.reduceat(x, self.starts) for x in (np.ones(len(base), np.int64), (words.times[words.key_at] > 0).astype(np.int64), base, np.log10(best))]
+
+
+RUN = "run string, doc_ids array<long>, learns binary, lengths binary, tokens binary, hashes binary"
+
+
+def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of their words; the end of a text is word 0."""
+    for batch in by_text_size(batches, "text"):
+        number, texts = {b"": 0}, []
+        for text in lowered(batch.column("text")):
+            texts.append(np.array([*[number.setdefault(w, len(number)) for w in text.split()], 0], "<u4"))
+        row = {"run": uuid.uuid4().hex, "doc_ids": batch.column("doc_id").to_pylist(),
+               "learns": np.array(batch.column("learns").to_pylist(), bool).tobytes(), "lengths": to_planes([len(t) for t in texts]),
+               "tokens": to_planes(np.concatenate(texts), "<u4"), "hashes": np.array([xxhash.xxh3_64_intdigest(w) for w in number], "<u8").tobytes()}
+        kinds = [pa.string(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+        yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row.values(), kinds)], list(row))
+
+
+def sum_answers(table: pa.Table) -> pa.Table:
+    """One range of hashes: sums over all runs, and for each key which run is the first to have it in a training text."""
+    keys = [np.cumsum(from_planes(k, "<u8"), dtype=np.uint64) for k in table["keys"].to_pylist()]
+    shares = np.concatenate([from_planes(s) for s in table["shares"].to_pylist()])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, at, shares)
+    first, having = np.zeros(len(at), bool), np.flatnonzero(shares)
+    first[having[np.unique(at[having], return_index=True)[1]]] = True
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    once = [1] + [0] * (len(keys) - 1)  # the range's own sums are in one row
+    return pa.table({"run": table["run"], "slice": table["slice"], "sums": [to_planes(x) for x in np.split(sums[at], cuts)],
+                     "first": [np.packbits(x).tobytes() for x in np.split(first, cuts)],
+                     "total": [int(sums.sum()) * f for f in once], "distinct": [int((sums > 0).sum()) * f for f in once]})
+
+
+def score_texts(docs: DataFrame, learns: Column, depth: int = 3) -> DataFrame:
     """Score every document by models of those for which ``learns`` is true.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are words in lower case (A-Z) and one end per text. ``base_score`` is the
-    log10 probability by word frequency, ``score`` that of the suffix tree, of
-    the same words and end. Null and empty texts have the end alone. ``doc_id``
-    should be unique; rows without one are left out of the result.
+    log10 probability by word frequency, ``score`` that of the suffix tree with
+    contexts of up to ``depth`` words. Unknown words count as one word in both. Null and empty
+    texts have the end alone. ``doc_id`` should be unique; rows without one are
+    left out of the result.
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"),
                         F.coalesce(learns, F.lit(False)).alias("learns")).where("doc_id is not null")
-    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tree = grow_tree(stored(count_contexts(texts.where("learns"), slices)))
+    parts, longest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), depth + 1
+    runs = stored(texts.mapInArrow(read_runs, RUN).repartition(parts, "run"))
+    slices = max(parts, runs.count() // 4)
+    cuts = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
+    total = distinct = 0
+
+    def known(batches: Iterator[pa.RecordBatch], counted: int = longest) -> Iterator[tuple[dict, Run]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row, answers = batch.slice(i, 1).to_pylist()[0], {}
+                for got in row.pop("got", None) or []:
+                    sums = from_planes(got["sums"])
+                    first = np.unpackbits(np.frombuffer(got["first"], np.uint8), count=len(sums)).astype(bool)
+                    answers.setdefault(got["slice"] // slices, []).append((sums, first))
+                yield row, Run(row, {q: tuple(map(np.concatenate, zip(*a))) for q, a in answers.items()}, counted, longest)
+
+    def ask(questions: range, total: int, distinct: int):
+        def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, run in known(batches, min(questions[0] - 1, longest)):
+                if questions[-1] >= 2 * longest:
+                    run.learn_gains(total, distinct)
+                for question in questions:
+                    keys, shares = run.question(question)
+                    ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+                    rows = [(question * slices + i, row["run"], to_planes(np.diff(keys[a:b], prepend=np.uint64(0)), "<u8"), to_planes(shares[a:b]))
+                            for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.string(), pa.binary(), pa.binary()))],
+                                                         ["slice", "run", "keys", "shares"])
+        return asked
+
+    def with_answers(answers: DataFrame) -> DataFrame:
+        got = answers.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("slice", "sums", "first"))).alias("got"))
+        return runs.join(got, "run")
+
+    answers = None
+    for questions in (*(range(q, q + 1) for q in range(1, longest + 1)), range(longest + 1, 2 * longest), range(2 * longest, 3 * longest - 1)):
+        asked = (runs if answers is None else with_answers(answers)).mapInArrow(
+            ask(questions, total, distinct), "slice long, run string, keys binary, shares binary")
+        new = stored(asked.groupBy("slice").applyInArrow(sum_answers, "run string, slice long, sums binary, first binary, total long, distinct long"))
+        if answers is None:
+            total, distinct = (x or 0 for x in new.agg(F.sum("total"), F.sum("distinct")).first())
+        answers = new if answers is None else answers.unionByName(new)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, "text", 4 << 20):
-            found = tree.scores([as_symbols(t) for t in lowered(batch.column("text"))])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
+        for row, run in known(batches):
+            tokens, in_training, base, tree = run.scores(total, distinct)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(tokens), pa.array(in_training), pa.array(np.full(len(tokens), total, np.int64)),
+                 pa.array(base), pa.array(tree)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = texts.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
-    return word_statistics(texts, F.col("learns"), slices).join(scored, "doc_id")
+    return with_answers(answers).mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
