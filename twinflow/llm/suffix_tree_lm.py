@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +40,24 @@ UPPER = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def to_planes(numbers: np.ndarray, kind: str = "<i8") -> bytes:
-    """All lowest bytes, then all next ones, and so on: Spark's compression drops the zeros."""
+    """Compressed: all lowest bytes, then all next ones, and so on; most of the upper ones are zero."""
     numbers = np.ascontiguousarray(numbers, kind)
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T))
 
 
 def from_planes(data: bytes, kind: str = "<i8") -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel()
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, ascending; a place of each; and for each place the number of its key."""
+    order = np.argsort(keys)
+    ascending, number = keys[order], np.empty(len(keys), np.int64)
+    new = np.concatenate(([True], ascending[1:] != ascending[:-1]))[:len(keys)]
+    number[order] = np.cumsum(new) - 1
+    return ascending[new], order[new], number
 
 
 class Sequences(NamedTuple):
@@ -62,8 +73,8 @@ class Sequences(NamedTuple):
 class Run:
     """Some texts, and what the answers so far tell of their word sequences.
 
-    ``answers`` has by number of the question the sums, and whether this run was the
-    first to ask. Of the sequences, those of up to ``counted`` words have their counts.
+    ``answers`` has by number of the question the sums, and whether this run alone
+    stands for all that have the sequence. Of the sequences, those of up to ``counted`` words have their counts.
     Questions 1 to ``longest`` are about the counts of sequences of so many words, the
     next ones about the different words that follow each, then their gains.
     """
@@ -86,7 +97,11 @@ class Run:
                 asked = np.concatenate(([False], frequent[:-1])) & (place >= size - 2)
                 value = np.concatenate(([np.uint64(0)], value[:-1])) * STEP + words
             ends = np.flatnonzero(asked)
-            keys, some, number = np.unique(value[ends] & UPPER if size > 1 else value, return_index=True, return_inverse=True)
+            if size > 1:
+                keys, some, number = grouped(value[ends] & UPPER)
+            else:  # each word of the run is known to be another one
+                keys, some, number = grouped(hashes)
+                number = number[tokens]
             key_at = np.zeros(len(tokens), np.int64)
             key_at[ends] = number
             times = answers.get(size, (np.zeros(0, np.int64),))[0] if size <= counted else None
@@ -169,21 +184,33 @@ def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_answers(table: pa.Table) -> pa.Table:
-    """One range of hashes: sums over all runs, and for each key which run is the first to have it in a training text."""
+    """One range of hashes: sums over all runs, and for each key one run that has it in a training text."""
     keys = [np.cumsum(from_planes(k, "<u8"), dtype=np.uint64) for k in table["keys"].to_pylist()]
     shares = np.concatenate([from_planes(s) for s in table["shares"].to_pylist()])
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.zeros(len(distinct), np.int64)
-    np.add.at(sums, at, shares)
-    first, having = np.zeros(len(at), bool), np.flatnonzero(shares)
-    first[having[np.unique(at[having], return_index=True)[1]]] = True
+    distinct, _, at = grouped(np.concatenate(keys))
+    sums = np.bincount(at, shares, len(distinct)).astype(np.int64)
+    one, having = np.full(len(distinct), -1), np.flatnonzero(shares)
+    one[at[having]] = having
+    first = np.zeros(len(at), bool)
+    first[one[one >= 0]] = True
     cuts = np.cumsum([len(k) for k in keys])[:-1]
     once = [1] + [0] * (len(keys) - 1)  # the range's own sums are in one row
     return pa.table({"run": table["run"], "slice": table["slice"], "sums": [to_planes(x) for x in np.split(sums[at], cuts)],
-                     "first": [np.packbits(x).tobytes() for x in np.split(first, cuts)],
+                     "stands": [np.packbits(x).tobytes() for x in np.split(first, cuts)],
                      "total": [int(sums.sum()) * f for f in once], "distinct": [int((sums > 0).sum()) * f for f in once]})
 
 
+def stored_by_run(df: DataFrame) -> DataFrame:
+    """Stored, and still known to be partitioned by run, which adaptive planning would forget."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return stored(df.select("*"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def score_texts(docs: DataFrame, learns: Column, depth: int = 3) -> DataFrame:
     """Score every document by models of those for which ``learns`` is true.
 
@@ -197,7 +224,7 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = 3) -> DataFrame:
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"),
                         F.coalesce(learns, F.lit(False)).alias("learns")).where("doc_id is not null")
     parts, longest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), depth + 1
-    runs = stored(texts.mapInArrow(read_runs, RUN).repartition(parts, "run"))
+    runs = stored_by_run(texts.mapInArrow(read_runs, RUN).repartition(parts, "run"))
     slices = max(parts, runs.count() // 4)
     cuts = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
     total = distinct = 0
@@ -208,7 +235,7 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = 3) -> DataFrame:
                 row, answers = batch.slice(i, 1).to_pylist()[0], {}
                 for got in row.pop("got", None) or []:
                     sums = from_planes(got["sums"])
-                    first = np.unpackbits(np.frombuffer(got["first"], np.uint8), count=len(sums)).astype(bool)
+                    first = np.unpackbits(np.frombuffer(got["stands"], np.uint8), count=len(sums)).astype(bool)
                     answers.setdefault(got["slice"] // slices, []).append((sums, first))
                 yield row, Run(row, {q: tuple(map(np.concatenate, zip(*a))) for q, a in answers.items()}, counted, longest)
 
@@ -227,18 +254,23 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = 3) -> DataFrame:
                                                          ["slice", "run", "keys", "shares"])
         return asked
 
-    def with_answers(answers: DataFrame) -> DataFrame:
-        got = answers.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("slice", "sums", "first"))).alias("got"))
-        return runs.join(got, "run")
+    answers = []
+
+    def with_answers() -> DataFrame:
+        """Each run with all answers so far; they lie together already, so nothing is shuffled."""
+        joined = runs
+        for i, got in enumerate(answers):
+            joined = joined.join(got.select("run", F.col("got").alias(f"got{i}")), "run", "left")
+        given = [F.coalesce(f"got{i}", F.array()) for i in range(len(answers))]
+        return joined.select(*runs.columns, F.concat(*given).alias("got")) if answers else runs
 
-    answers = None
     for questions in (*(range(q, q + 1) for q in range(1, longest + 1)), range(longest + 1, 2 * longest), range(2 * longest, 3 * longest - 1)):
-        asked = (runs if answers is None else with_answers(answers)).mapInArrow(
-            ask(questions, total, distinct), "slice long, run string, keys binary, shares binary")
-        new = stored(asked.groupBy("slice").applyInArrow(sum_answers, "run string, slice long, sums binary, first binary, total long, distinct long"))
-        if answers is None:
-            total, distinct = (x or 0 for x in new.agg(F.sum("total"), F.sum("distinct")).first())
-        answers = new if answers is None else answers.unionByName(new)
+        asked = with_answers().mapInArrow(ask(questions, total, distinct), "slice long, run string, keys binary, shares binary")
+        summed = asked.groupBy("slice").applyInArrow(sum_answers, "run string, slice long, sums binary, stands binary, total long, distinct long")
+        answers.append(stored_by_run(summed.groupBy("run").agg(
+            F.sort_array(F.collect_list(F.struct("slice", "sums", "stands"))).alias("got"), F.sum("total").alias("total"), F.sum("distinct").alias("distinct"))))
+        if len(answers) == 1:
+            total, distinct = (x or 0 for x in answers[0].agg(F.sum("total"), F.sum("distinct")).first())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, run in known(batches):
@@ -247,4 +279,4 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = 3) -> DataFrame:
                 [pa.array(row["doc_ids"], pa.int64()), pa.array(tokens), pa.array(in_training), pa.array(np.full(len(tokens), total, np.int64)),
                  pa.array(base), pa.array(tree)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return with_answers(answers).mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return with_answers().mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
