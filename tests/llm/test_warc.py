@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import time
+import zlib
 
 from twinflow.llm import warc
 
@@ -38,3 +41,29 @@ def test_head_without_end_tag():
     head = '<html><head><meta charset="utf-8"><title>Not shown</title><style>p{}</style>'
     for rest in ("<body><p>One</p>two", "<p>One</p>two", "</head><body><p>One</p>two", "One<br>two"):
         assert warc.plain_text(head + rest) == "One\ntwo"
+
+
+def conversion(fields: str, body: bytes) -> list[str]:
+    """Contents of the conversion records of a response made up for the test."""
+    block = f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + body
+    return [r[5] for r in warc.derive("<urn:uuid:1>", "http://h.example/", "", block) if r[1] == "conversion"]
+
+
+def test_bodies_as_captured():
+    page = "<p>One</p>two é".encode()
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;made=up\r\n%s\r\n" % (len(packed[i:i + 7]), packed[i:i + 7]) for i in range(0, len(packed), 7)) + b"0\r\n\r\n"
+    assert conversion("Content-Encoding: gzip", packed) == ["One\ntwo é"]
+    assert conversion("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks) == ["One\ntwo é"]
+    assert conversion("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page) == ["One\ntwo é"]
+    for deflated in (zlib.compress(page), zlib.compress(page)[2:-4]):
+        assert conversion("Content-Encoding: deflate", deflated) == ["One\ntwo é"]
+    assert conversion("Content-Type: text/plain", b"if a <b and c> d") == ["if a <b and c> d"]
+    assert conversion("Content-Type: image/png", b"\x89PNG") == conversion("Content-Encoding: made-up", page) == []
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    for tag in ("<a ", "<p ", "<title>", "<a href", "<!-- "):
+        warc.derive("", "", "", tag.encode() * 200_000)
+    assert time.process_time() - began < 10
