@@ -151,8 +151,9 @@ class Run:
 
     def learn_gains(self, total: int, distinct: int) -> None:
         """What each context saves over its own end, in parts of a bit."""
-        self.gains = []
-        for context, at, shorter, chance in list(self.chances(total, distinct, True))[1:]:
+        self.gains, steps = [], self.chances(total, distinct, True)
+        next(steps)
+        for context, at, shorter, chance in steps:
             saved = np.rint(np.log2(chance / shorter) * PARTS)
             self.gains.append(np.bincount(context.key_at[at - 1], saved, len(context.keys)))
 
@@ -172,7 +173,7 @@ RUN = "run string, doc_ids array<long>, learns binary, lengths binary, tokens bi
 
 def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbers of their words; the end of a text is word 0."""
-    for batch in by_text_size(batches, "text"):
+    for batch in by_text_size(batches, "text", 6 << 20):
         number, texts = {b"": 0}, []
         for text in lowered(batch.column("text")):
             texts.append(np.array([*[number.setdefault(w, len(number)) for w in text.split()], 0], "<u4"))
@@ -225,7 +226,7 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = 3) -> DataFrame:
                         F.coalesce(learns, F.lit(False)).alias("learns")).where("doc_id is not null")
     parts, longest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), depth + 1
     runs = stored_by_run(texts.mapInArrow(read_runs, RUN).repartition(parts, "run"))
-    slices = max(parts, runs.count() // 4)
+    slices = max(parts, runs.count() // 2)  # each has the keys of about two runs
     cuts = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
     total = distinct = 0
 
