@@ -25,7 +25,7 @@ def test_every_statement_has_a_job():
 
 ODD = ["dedupe_change_log", "quarantine_corrupt_events", "scan_ticket_events", "scan_issue_events",
        "scan_threads", "scan_target_attachments", "extract_ticket_attachments", "load_attachment_content",
-       "resolve_links", "duplicate_links_report", "event_outcomes", "sync_issue_creates"]
+       "resolve_links", "duplicate_links_report", "event_outcomes", "sync_issue_creates", "compact_backlog", "field_changes"]
 
 
 @pytest.mark.parametrize("name", ODD)

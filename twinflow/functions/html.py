@@ -20,7 +20,7 @@ from twinflow.functions.text import remove_ws
 _OPEN_TAG = r"""<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)?>"""
 # Comments, script elements and, as group 1, any other tag: the leftmost decides what it is.
 _SCRIPT_TAG = _OPEN_TAG.replace("<a", "<script", 1)
-HIDDEN_PATTERN = rf"(?is)<!--.*?(?:-->|\z)|{_SCRIPT_TAG}.*?(?:</script\s*>|\z)|({_OPEN_TAG.replace('<a', '</?[a-z][^\s>]*+', 1)})"
+HIDDEN_PATTERN = rf"(?is)<!--.*?(?:-->|\z)|{_SCRIPT_TAG}.*?(?:</script\s*>|\z)|({_OPEN_TAG.replace('<a', '</?[a-z][^\\s>]*+', 1)})"
 # An anchor without an end tag ends where the next one begins, or with the text.
 ANCHOR_PATTERN = rf"(?is){_OPEN_TAG}.*?(?=</a\s*>|<a[\s>]|\z)"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"']++)"""

@@ -22,6 +22,7 @@ from twinflow.operators import reconcile, repair
 from twinflow.operators import reports as R
 from twinflow.operators import text as X
 from twinflow.plans import flows
+from twinflow.plans.backlog import BacklogPlan
 from twinflow.plans.batch import SyncPlan
 from twinflow.plans.retry import RetryPlan, retried_events
 from twinflow.sources import log as L
@@ -314,6 +315,13 @@ def retry_undelivered(spark: SparkSession, base: str) -> DataFrame:
     return retried
 
 
+def compact_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """The events that still matter after an outage; their commands, and no others, are stored in an outbox."""
+    plan = BacklogPlan(SyncInputs.from_dir(spark, base))
+    sinks.write_batch(flows.outbox(plan), f"{sinks.default_output_root(spark, base)}/backlog/outbox", 0)
+    return plan.backlog
+
+
 def outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     return R.outcome_summary(_plan(spark, base).outcomes)
 
@@ -410,6 +418,11 @@ def status_history(spark: SparkSession, base: str) -> DataFrame:
     return R.status_history(_log(spark, base))
 
 
+def field_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Audit trail: what each edit changed, field by field."""
+    return R.field_changes(_log(spark, base))
+
+
 def event_volume_by_day(spark: SparkSession, base: str) -> DataFrame:
     return R.event_volume_by_day(_log(spark, base))
 

@@ -353,6 +353,26 @@ REPLAY_COMMENTS = _with("SELECT * FROM replay")
 
 # ---------------------------------------------------------------- flows
 EVENT_OUTCOMES = _with("SELECT * FROM outcomes")
+COMPACT_BACKLOG = _with("""SELECT f.seq, f.side, f.kind, r.target_id,
+  CASE WHEN f.kind = 'update' THEN count(*) OVER (PARTITION BY f.side, f.kind, r.target_id) - 1 ELSE 0 END AS n_replaced
+FROM forwarded f LEFT JOIN resolved r ON r.seq = f.seq
+QUALIFY f.kind <> 'update' OR row_number() OVER (PARTITION BY f.side, f.kind, r.target_id ORDER BY f.seq DESC) = 1""")
+FIELD_CHANGES = _with("""
+SELECT seq, field, side, record_id, previous_seq, old_value, new_value FROM (
+  SELECT s.seq, s.side, s.record_id, field, value AS new_value,
+    lag(s.seq) OVER w AS previous_seq, lag(value) OVER w AS old_value
+  FROM (
+    SELECT t.seq, 'ticket' AS side, record_id, unnest(['title', 'description', 'status', 'priority', 'attachments']) AS field,
+      unnest([subject, description, status, priority, coalesce((SELECT string_agg(DISTINCT attachment_id, chr(10) ORDER BY attachment_id)
+        FROM ticket_anchors a WHERE a.seq = t.seq), '')]) AS value
+    FROM ticket_records t
+    UNION ALL
+    SELECT i.seq, 'issue', record_id, unnest(['title', 'description', 'status', 'priority', 'attachments']),
+      unnest([summary, description, status_name, priority_id, coalesce((SELECT string_agg(DISTINCT url, chr(10) ORDER BY url)
+        FROM issue_elements a WHERE a.seq = i.seq), '')])
+    FROM issues i WHERE complete) s JOIN log1 l ON l.seq = s.seq
+  WINDOW w AS (PARTITION BY s.side, s.record_id, field ORDER BY l.ts, s.seq))
+WHERE previous_seq IS NOT NULL AND old_value IS DISTINCT FROM new_value""")
 INCREMENTAL_SYNC_BATCHES = _with("SELECT seq, outcome, reason FROM outcomes")
 COLLECT_REJECTS = _with("""SELECT o.seq, o.side, o.kind, o.reason, l.payload FROM outcomes o JOIN log1 l ON o.seq = l.seq
 WHERE o.outcome = 'rejected'""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinflow.functions import html as H
 from twinflow.operators.sequencing import previous_within, rank_within, running_max_before
 from twinflow.sources import log as L
 
@@ -164,6 +165,37 @@ def status_history(log: DataFrame) -> DataFrame:
                           F.col("ts").alias("entered_at"), left.alias("left_at"), seconds.alias("seconds"))
 
 
+def field_changes(log: DataFrame) -> DataFrame:
+    """What each edit of a record changed: one row per event and field that differs from the event before.
+
+    Columns: ``seq, field, side, record_id, previous_seq, old_value, new_value``.
+    Attached files are one field, their distinct IDs or addresses in order. Each
+    day of a record is compared by itself, and its last state carried to
+    the next day with events, so a busy record is spread over tasks.
+    """
+    def listed(ids: Column) -> Column:
+        return F.coalesce(F.array_join(F.array_sort(F.array_distinct(F.filter(ids, lambda i: i.isNotNull()))), "\n"), F.lit(""))
+
+    ticket = F.col("side") == "ticket"
+    files = F.when(ticket, listed(F.transform(H.anchors(F.col("description")), lambda a: H.attachment_id(H.href(a))))).otherwise(
+        listed(F.transform("attachments", lambda a: a["content"])))
+    state = F.struct(F.when(ticket, F.col("subject")).otherwise(F.col("summary")).alias("title"), "description",
+                     F.when(ticket, F.col("status")).otherwise(F.col("status_name")).alias("status"),
+                     F.when(ticket, F.col("priority")).otherwise(F.col("priority_id")).alias("priority"), files.alias("attachments"))
+    edits = (L.valid_events(log).where(F.col("kind").isin(*L.RECORD_KINDS) & (ticket | F.col("complete")))
+             .select("side", "record_id", utc_day(F.col("ts")).alias("day"), F.struct("ts", "seq").alias("place"),
+                     F.struct("seq", state.alias("state")).alias("edit")))
+    ends = edits.groupBy("side", "record_id", "day").agg(F.max_by("edit", "place").alias("final"))
+    earlier = ends.select("side", "record_id", "day", F.lag("final").over(Window.partitionBy("side", "record_id").orderBy("day")).alias("carried"))
+    before = F.coalesce(F.lag("edit").over(Window.partitionBy("side", "record_id", "day").orderBy("place")), F.col("carried"))
+    pairs = edits.join(earlier, ["side", "record_id", "day"]).withColumn("before", before).where("before is not null")
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"before.state.{f}").alias("old_value"), F.col(f"edit.state.{f}").alias("new_value"))
+                       for f in ("title", "description", "status", "priority", "attachments")])
+    return (pairs.select(F.col("edit.seq").alias("seq"), "side", "record_id", F.col("before.seq").alias("previous_seq"), F.inline(fields))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("seq", "field", "side", "record_id", "previous_seq", "old_value", "new_value"))
+
+
 def command_counts(outbox: DataFrame) -> DataFrame:
     """Remote writes per (target_side, op, method): the calls one run makes,
     and how many events they serve."""
