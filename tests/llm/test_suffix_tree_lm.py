@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,26 @@ def test_texts_that_occur_twice_stand_out(spark):
     assert min(gain[i] for i in twice) > max(g for i, g in gain.items() if i not in twice)
 
 
+def test_few_runs_at_a_time(spark):
+    """However many runs a partition has, a task holds a few megabytes of them."""
+    def rows_at_once(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    before = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    runs = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), F.lit(1 << 20)).alias("tokens"))
+    got = [r.n for r in lm.stored_by_run(runs.mapInArrow(rows_at_once, "n long")).collect()]
+    assert sum(got) == 40 and max(got) <= 2 * lm.RUN_BYTES >> 20
+    assert before == (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+
+
+def test_tokens():
+    texts = ["", " \n\t ", "A b  a", "\x0b\x0cq\x1cz\x85 É\u00a0e ", "x\x00y \x00", "a"]
+    lengths, numbers, words = lm.numbered(pa.array(texts))
+    assert len(set(words)) == len(words)
+    assert [[words[i] for i in part] for part in np.split(numbers, np.cumsum(lengths)[:-1])] == [tokens(t) for t in texts]
+
+
 def test_no_rows(spark):
     assert lm.score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
     one = lm.score_texts(table(spark, ["a b"]), F.lit(False)).collect()
