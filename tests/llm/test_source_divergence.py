@@ -65,5 +65,17 @@ def test_blocks_cut_within_a_task(spark, monkeypatch):
     assert chunks == [["x", "y", "z"], ["z"]]
 
 
+def test_a_chunk_has_one_place_in_all_parts_of_a_block(monkeypatch):
+    """Texts are read in parts of a few bytes here; empty ones and white space at the ends hold nothing."""
+    monkeypatch.setattr(source_divergence, "BATCH_BYTES", 4)
+    table = pa.table({"lang": ["a", "b"] * 3, "number": [0] * 6, "text": [" b a\n", "c b b", "", "\t ", "a c a", "\u00a0 b"]})
+    block, = [b.to_pylist()[0] for b in source_divergence._count_chunks(iter(table.to_batches()))]
+    assert source_divergence._unpacked(block["chunks"], block["chunks_size"]).decode().split("\n") == ["b", "a", "c", "\u00a0"]
+    numbers = source_divergence._unpacked_numbers(block["counts"], block["counts_size"]).tolist()
+    of_doc, held, places, counts = numbers[:6], numbers[6:12], numbers[12:20], numbers[20:]
+    assert of_doc == [0, 1] * 3 and held == [2, 2, 0, 0, 2, 2]
+    assert places == [0, 1, 0, 2, 1, 2, 0, 3] and counts == [1, 1, 2, 1, 2, 1, 1, 1]
+
+
 def test_empty_table(spark):
     assert divergence(spark.createDataFrame([], SCHEMA)).count() == 0

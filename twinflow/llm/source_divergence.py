@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +32,8 @@ TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 FEW_SOURCES = 100_000
 #: A block ends at this many pairs of a document and a chunk it holds.
 BLOCK_PAIRS = 4_000_000
+#: Bytes of text whose chunks are told apart at once.
+BATCH_BYTES = 4 << 20
 SHARE_SCALE = 1_000_000_000
 _ZSTD = "zstd"
 
@@ -68,38 +69,59 @@ _BLOCK = ("block long, langs array<string>, numbers array<int>, n_docs int, n_pa
           "chunks binary, chunks_size long, counts binary, counts_size long")
 
 
+def _held_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct chunks of some texts; ``text * 2^32 + chunk`` of each chunk a text holds, by number; and how often."""
+    split = pc.ascii_split_whitespace(texts)
+    text = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
+    # White space at the ends of a text leaves empty chunks.
+    filled = pc.greater(pc.binary_length(split.flatten()), 0)
+    coded = split.flatten().filter(filled).dictionary_encode()
+    text = text[filled.to_numpy(zero_copy_only=False)]
+    return coded.dictionary, *np.unique((text << 32) + coded.indices.to_numpy(), return_counts=True)
+
+
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: their distinct chunks and, packed, how often each document holds them."""
-    def block():
-        return _Numbers(), _Numbers(), [], [], [], []
-
-    def row(chunks, groups, of_doc, held, places, counts) -> pa.RecordBatch:
-        pairs = np.concatenate(places)
-        numbers = np.concatenate([of_doc, held, pairs, *counts])
-        values = [uuid.uuid4().int >> 65, [g[0] for g in groups], [g[1] for g in groups], len(of_doc), len(pairs),
-                  *_packed(b"\n".join(chunks)), *_packed_numbers(numbers)]
+    def row(groups, of_doc, found, keys, counts) -> pa.RecordBatch:
+        coded = pa.concat_arrays(found).dictionary_encode()
+        key, of_doc = np.concatenate(keys), np.concatenate(of_doc)
+        # Of each document, chunks in the order of their places.
+        key = (key >> 32 << 32) + coded.indices.to_numpy()[key & 0xFFFFFFFF]
+        order = np.argsort(key)
+        key, count = key[order], np.concatenate(counts)[order]
+        numbers = np.concatenate([of_doc, np.bincount(key >> 32, minlength=len(of_doc)), key & 0xFFFFFFFF, count]).astype(np.int32)
+        chunks = b"\n".join(coded.dictionary.cast(pa.binary()).to_pylist())
+        values = [uuid.uuid4().int >> 65, [g[0] for g in groups], [g[1] for g in groups], len(of_doc), len(key),
+                  *_packed(chunks), *_packed_numbers(numbers)]
         kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.int32(), pa.int32(),
                  pa.binary(), pa.int64(), pa.binary(), pa.int64()]
         names = [column.split()[0] for column in _BLOCK.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
-    state, pairs = block(), 0
-    for batch in by_text_size(batches, "text"):
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        for lang, number, text in zip(batch.column("lang").to_pylist(), batch.column("number").to_pylist(), texts):
-            chunks, groups, of_doc, held, places, counts = state
-            found = Counter(text.split())  # bytes split at ASCII white space only
-            of_doc.append(groups[lang, number])
-            held.append(len(found))
-            place = np.fromiter(map(chunks.__getitem__, found), np.int32, len(found))
-            order = np.argsort(place)
-            places.append(place[order])
-            counts.append(np.fromiter(found.values(), np.int32, len(found))[order])
-            pairs += len(found)
+    def block():
+        return _Numbers(), [], [], [], []
+
+    state, docs, chunks, pairs = block(), 0, 0, 0
+    for batch in by_text_size(batches, "text", BATCH_BYTES):
+        waiting = [batch]
+        while waiting:
+            part = waiting.pop()
+            distinct, key, count = _held_chunks(part.column("text"))
+            ends = pairs + np.cumsum(np.bincount(key >> 32, minlength=part.num_rows))
+            full = int(np.searchsorted(ends, BLOCK_PAIRS)) + 1
+            if full < part.num_rows:  # the block ends within this part
+                waiting += [part.slice(full), part.slice(0, full)]
+                continue
+            groups, of_doc, found, keys, counts = state
+            of_doc.append(np.fromiter(map(groups.__getitem__, zip(part.column("lang").to_pylist(), part.column("number").to_pylist())), np.int32))
+            found.append(distinct)
+            keys.append(key + (docs << 32) + chunks)
+            counts.append(count)
+            docs, chunks, pairs = docs + part.num_rows, chunks + len(distinct), pairs + len(key)
             if pairs >= BLOCK_PAIRS:
                 yield row(*state)
-                state, pairs = block(), 0
-    if state[2]:
+                state, docs, chunks, pairs = block(), 0, 0, 0
+    if docs:
         yield row(*state)
 
 
