@@ -50,6 +50,13 @@ def test_values_as_written(spark, value, text):
     assert row.t == text
 
 
+def test_a_text_is_looked_up_once(spark):
+    """Each further look-up in the plan is for values that may not be written as they were."""
+    rows = spark.createDataFrame([("{}",)], "p string").select(J.parse(F.col("p")).alias("v"), "p")
+    plan = rows.select(J.text(F.col("v"), "$.s", F.col("p")).alias("t"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("$.s, StringType") == 2  # the value, and numbers as written
+
+
 def test_a_batch_without_rows_replaces_the_last_one(spark, scratch):
     rows = spark.createDataFrame([(1,)], "a int")
     assert sinks.write_batch(rows, f"{scratch}/t", 0).count() == 1
