@@ -27,3 +27,11 @@ def test_small_broadcasts(spark):
     with small_broadcasts(spark, spark):
         assert "BroadcastHashJoin" not in joins()
     assert spark.conf.get(name) == before
+
+
+def test_stored_tables_are_never_broadcast(spark, scratch):
+    """Compressed, these rows are a small fraction of what a broadcast of them would send."""
+    spark.range(100_000).selectExpr("id div 1000 AS id", "repeat('x', 50) AS text").coalesce(1).write.parquet(f"{scratch}/t")
+    with small_broadcasts(spark):
+        plan = spark.range(10 ** 7).join(spark.read.parquet(f"{scratch}/t"), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
