@@ -8,9 +8,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers_llm import SCHEMA, odd_texts, table
 from twinflow.llm import suffix_dedup
+from twinflow.llm.common import texts_of
 
 
 def plain(texts: dict[int, bytes], length: int) -> dict[int, tuple]:
@@ -58,5 +60,14 @@ def test_merge_keeps_order_and_prefixes():
         assert shared == next((i for i in range(8) if a[i] != b[i]), 8)
 
 
+def test_joins_send_small_texts(spark):
+    texts = texts_of(table(spark, odd_texts())).select("doc_id", F.col("doc_id").alias("key"), F.col("text").cast("binary").alias("text"))
+    small = suffix_dedup.packed(texts).cache()
+    sent, whole = small.agg(F.sum(F.length("text")), F.sum("size")).first()
+    assert sent < whole / 2
+    back = small.mapInArrow(suffix_dedup.unpacked, texts.schema)
+    assert sorted(back.collect()) == sorted(texts.collect())
+
+
 def test_no_rows(spark):
     assert suffix_dedup.remove_repeated_strings(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -43,10 +43,14 @@ def lowered(texts: pa.Array) -> list[bytes]:
 
 
 def by_text_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one row."""
+    """Cut batches so that each holds at most ``limit`` bytes of text, or one row.
+
+    ``column`` has the texts, or their sizes.
+    """
     for batch in batches:
         start = size = 0
-        for row, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        sizes = batch.column(column)
+        for row, n in enumerate((sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes)).to_pylist()):
             if size and size + (n or 0) > limit:
                 yield batch.slice(start, row - start)
                 start, size = row, 0

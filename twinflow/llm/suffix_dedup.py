@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,25 @@ BLOCK = 8
 _MARKS = "key long, first long, strings long, common long, around long"
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with every ``text`` compressed, and its ``size``: joins then store a third less on disk."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=1)
+        for batch in by_text_size(batches, "text"):
+            ids, keys, data = batch.columns
+            small = pa.array([codec.compress(text, asbytes=True) for text in data.to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([ids, keys, small, pc.binary_length(data)], ["doc_id", "key", "text", "size"])
+
+    return texts.select("doc_id", "key", "text").mapInArrow(pack, "doc_id long, key long, text binary, size int")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The whole texts of :func:`packed` again, a few megabytes at a time and without ``size``."""
+    for batch in by_text_size(batches, "size"):
+        data = [pa.decompress(text, size, "zstd", asbytes=True) for text, size in zip(batch["text"].to_pylist(), batch["size"].to_pylist())]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(data, pa.binary())).drop_columns(["size"])
+
+
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``GRAM`` bytes from each place on, by doubling."""
     hashes, size = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
@@ -158,14 +178,15 @@ def merge_runs(runs: list[tuple[np.ndarray, bytes]], length: int) -> Iterator[tu
 def repeated_suffixes(docs: DataFrame, length: int, slices: int) -> DataFrame:
     """``(key, starts)``: places where a string begins that begins elsewhere too.
 
-    ``docs`` has ``key``, ``text`` and ``open``, the runs of places to judge, as
-    structs of ``first`` and ``strings``. Equal strings of one run travel once.
+    ``docs`` has ``key``, the :func:`packed` ``text`` and ``size``, and ``open``, the
+    runs of places to judge, as structs of ``first`` and ``strings``. Equal strings
+    of one run travel once.
     """
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, "text"):
+        for batch in unpacked(batches):
             ids, starts, parts, size = [], [], [], 0
             for key, text, places in zip(*(c.to_pylist() for c in batch.select(["key", "text", "open"]).columns)):
-                data = np.frombuffer(text.encode(), np.uint8)
+                data = np.frombuffer(text, np.uint8)
                 views = np.lib.stride_tricks.sliding_window_view(data, length)
                 for p in places:
                     ids.append(np.full(p["strings"], key, np.int64))
@@ -231,14 +252,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     at least ``GRAM``.
     """
     # Rows with one key have one text, and so the same places.
-    texts = texts_of(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    texts = texts_of(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"))
+    small = packed(texts)
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of strings with one anchor; where ``open`` is given, those runs in blocks."""
         for batch in by_text_size(batches, "text", 2 << 20):
             rows = []
-            for key, text, *places in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
+            for key, data, *places in zip(*(c.to_pylist() for c in batch.columns)):
                 if places:
                     chosen = {p["first"] for p in places[0]}
                     rows += [(key, *b) for first, strings, _, at in anchors(data, length) if first in chosen for b in blocks(data, length, first, strings, at)]
@@ -248,21 +269,21 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                                              ["key", "first", "strings", "common", "around"])
 
     def still_open(judged: DataFrame) -> DataFrame:
-        return texts.select("key", "text").join(judged.where(F.size("open") > 0).select("key", "open"), "key")
+        return small.drop("doc_id").join(judged.where(F.size("open") > 0).select("key", "open"), "key")
 
     # Finding anchors again costs less than storing those that occur once.
     runs = judge(texts.select("key", "text").mapInArrow(marks, _MARKS))
-    parts = judge(still_open(runs).mapInArrow(marks, _MARKS))
+    parts = judge(still_open(runs).mapInArrow(lambda batches: marks(unpacked(batches)), _MARKS))
     slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = repeated_suffixes(still_open(parts), length, slices)
     cuts = (runs.select("key", "sure").join(parts.select("key", F.col("sure").alias("more")), "key", "left").join(found, "key", "left")
             .select(F.col("key").alias("cut_key"), F.concat("sure", F.coalesce("more", F.array())).alias("sure"), "starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches, "text"):
+        for batch in unpacked(batches):
             rows = []
             for doc, text, sure, starts in zip(*(c.to_pylist() for c in batch.columns)):
-                data = np.frombuffer(text.encode(), np.uint8)
+                data = np.frombuffer(text, np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
                 for p in sure or []:
                     edges[p["first"]] += 1
@@ -277,5 +298,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
             kinds = [*[pa.int64()] * 4, pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (texts.join(cuts, texts["key"] == cuts["cut_key"], "left").select("doc_id", "text", "sure", "starts")
+    return (small.join(cuts, small["key"] == cuts["cut_key"], "left").select("doc_id", "text", "size", "sure", "starts")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
