@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from twinflow import jobs
+from twinflow.sources.log import type_payloads
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -24,6 +27,13 @@ def test_no_filter_parses_payloads(spark, data_dir, name):
     assert not [line for line in plan.splitlines() if "Filter" in line and line.count("parseJson")]
 
 
+def test_typing_payloads_gets_compiled(spark, data_dir, capsys):
+    """Java only interprets methods of over 8,000 bytes, however often they run."""
+    type_payloads(spark.read.parquet(f"{data_dir}/change_log.parquet")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_scan_prunes_columns(spark, data_dir):
     plan = jobs.route_events(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,side:string,kind:string>" in plan

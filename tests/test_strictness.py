@@ -61,3 +61,13 @@ def test_a_batch_without_rows_replaces_the_last_one(spark, scratch):
     rows = spark.createDataFrame([(1,)], "a int")
     assert sinks.write_batch(rows, f"{scratch}/t", 0).count() == 1
     assert sinks.write_batch(rows.where("a > 1"), f"{scratch}/t", 0).count() == 0
+
+
+def test_payloads_are_one_value_each(spark):
+    """Made-up payloads, some with the number that marks their end while they are parsed."""
+    end = J._END
+    valid = ["1", ' {"a": [1, 2]} ', '"]"', end, f'{{"a": {end}}}', f'[1, {end}]', "null"]
+    broken = ["", " ", "1,", "1, 2", "1] 2", "1} 2", "[1", '"a', "1] [2", f"1, {end}", f"1, {end}] 2", f"1,{end}.0]", '1, "v": 2', "1}, {2"]
+    rows = spark.createDataFrame([(t,) for t in valid + broken + [None]], "t string")
+    got = {r.t for r in rows.select("t", J.parse(F.col("t")).isNotNull().alias("ok")).where("ok").collect()}
+    assert got == set(valid)

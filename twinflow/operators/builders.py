@@ -6,7 +6,7 @@ Issue writes follow the tracker's shape, where ``priority`` sits beside
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinflow.config import SyncConfig
@@ -24,13 +24,17 @@ def build_issue_creates(ticket_creates: DataFrame, cfg: SyncConfig = SyncConfig(
         codes.issue_priority_code(F.col("priority")).alias("priority_code"))
 
 
-def build_issue_updates(ticket_updates: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
-    """Issue update fields for each ticket update; the transition is separate."""
-    return ticket_updates.select(
-        "seq", F.col("record_id").alias("source_id"), F.lit(cfg.project_key).alias("project_key"),
+def issue_update_fields(cfg: SyncConfig) -> list[Column]:
+    return [
+        F.col("seq"), F.col("record_id").alias("source_id"), F.lit(cfg.project_key).alias("project_key"),
         F.col("subject").alias("summary"), description_text(F.col("description")).alias("description"),
         F.lit(cfg.issuetype_id).alias("issuetype_id"),
-        codes.issue_priority_code(F.col("priority")).alias("priority_code"))
+        codes.issue_priority_code(F.col("priority")).alias("priority_code")]
+
+
+def build_issue_updates(ticket_updates: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
+    """Issue update fields for each ticket update; the transition is separate."""
+    return ticket_updates.select(*issue_update_fields(cfg))
 
 
 def build_ticket_creates(issue_creates: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
