@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -48,6 +49,18 @@ def test_gating_reads_no_attachment_bytes(spark, data_dir):
     assert "content:binary" not in text
 
 
+def test_commands_read_stored_tables_few_times(spark, data_dir):
+    """One read of the events per kind of command that needs them, and one of what the targets hold."""
+    from twinflow.plans import flows
+    from twinflow.plans.batch import SyncPlan
+    from twinflow.sources.tables import SyncInputs
+    plan = flows.commands(SyncPlan(SyncInputs.from_dir(spark, data_dir)))._jdf.queryExecution().optimizedPlan()
+    leaves = [plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size())]
+    reads = Counter(leaf.relation().location().rootPaths().head().getName() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    assert reads["attachment_listings.parquet"] == 1
+    assert reads["events"] == 5
+
+
 def test_salted_join_equals_plain_join(spark):
     from tests.compare import spark_rows
     from twinflow.operators.skew import salted_join
