@@ -7,7 +7,7 @@ import random
 import re
 
 from helpers_llm import SCHEMA, table
-from twinflow.llm.personal_data import personal_data
+from twinflow.llm.personal_data import pattern_uses, personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -59,5 +59,15 @@ def test_common_words_say_nothing(spark):
     assert not any("id:" in r.spans for r in personal_data(table(spark, texts)).collect())
 
 
+def test_uses_of_patterns(spark):
+    """All uses of the patterns asked for are counted, and few of the other words reach the shuffle."""
+    texts = table(spark, ["call me or call you", "Call", None, "", "call me"] + [f"w{chr(97 + i % 26)}{chr(97 + i // 26)} x" for i in range(600)])
+    asked = spark.sql("select explode(array(xxhash64('call'), xxhash64('call', 'me'), xxhash64('never'))) as pattern")
+    got = {r.pattern: r.uses for r in pattern_uses(texts, asked).collect()}
+    call, pair, never = (r.pattern for r in asked.collect())
+    assert (got[call], got[pair], got.get(never)) == (4, 2, None)
+    assert len(got) < 10
+
+
 def test_no_rows(spark):
     assert personal_data(spark.createDataFrame([], SCHEMA)).count() == 0

personal_data_spans: count only the patterns that stand before identifiers

Symptom: finding identifiers by context shuffled twice as many bytes as it read.
Evidence: over the 0.10 GB input it wrote 225 MB of shuffle; 220 MB of that were counts of every word and pair of words in all texts (18,977,857 rows), joined with the few patterns that stand before identifiers.
Fix: leave out other words and pairs before the shuffle by a broadcast Bloom filter, which has at most 262,144 rows however large the input is.
Effect: at 0.6 GB of input CPU 1308 -> 1093 s, shuffle 1.00 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 54 s, peak JVM execution memory of a task 604 -> 103 MB; at 6 GB of input CPU 10899 -> 8605 s, shuffle 8.08 -> 0.59 GB, spill 14.81 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 120 -> 117 s, peak JVM execution memory of a task 705 -> 141 MB; with hot keys, at 0.6 GB of input CPU 507 -> 515 s, shuffle 0.35 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 268 -> 75 MB.

@@ -33,6 +33,9 @@ IDENTIFIER = r"(?:\G|(?<![\p{L}0-9_@#./+-]))(?=[\p{L}_@#./+-]*+[0-9])[\p{L}0-9_@
 CONTEXT = 40
 #: Words of a pattern: runs of characters that identifiers have, and of others.
 WORD = r"[\p{L}0-9_@#./+-]++|[^\s\p{L}0-9_@#./+-]++"
+#: The filter for patterns has so many slots of 64 bits; a hash's upper six bits choose one of them.
+SLOTS = 1 << 18
+BIT = "cast(shiftrightunsigned(pattern, 58) as int)"
 _SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
 
 
@@ -89,11 +92,23 @@ def _patterns(words: Column, at: Column) -> Column:
     return F.array(F.xxhash64(word), F.when(before.isNotNull(), F.xxhash64(before, word)))
 
 
-def pattern_uses(texts: DataFrame) -> DataFrame:
-    """``(pattern, uses)``: how often every word and pair of words occurs in ``texts``."""
+def pattern_filter(patterns: DataFrame) -> DataFrame:
+    """``(slot, bits)``: a Bloom filter with one hash; it has at most ``SLOTS`` rows, however many patterns there are."""
+    return (patterns.groupBy(F.pmod("pattern", F.lit(SLOTS)).alias("slot"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, {BIT}))").alias("bits")))
+
+
+def pattern_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``(pattern, uses)``: how often each of ``patterns``, words and pairs of words, occurs in ``texts``.
+
+    Most words and pairs are none of them and are left out before the shuffle. The few others
+    that pass the filter are counted too.
+    """
     words = texts.select(_words(F.col("text")).alias("words"))
     every = F.flatten(F.transform("words", lambda word, i: _patterns(F.col("words"), i)))
     return (words.select(F.explode(every).alias("pattern")).where("pattern is not null")
+            .withColumn("slot", F.pmod("pattern", F.lit(SLOTS)))
+            .join(F.broadcast(pattern_filter(patterns)), "slot").where(f"bit_get(bits, {BIT}) = 1")
             .groupBy("pattern").agg(F.count("*").alias("uses")))
 
 
@@ -144,7 +159,8 @@ def personal_data(docs: DataFrame, min_trust: float = 0.8) -> DataFrame:
              .select("value", "seed", F.explode(_patterns(F.col("words"), F.size("words") - 1)).alias("pattern"))
              .where("pattern is not null")
              .groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("times")))
-    edges = stored(edges.join(pattern_uses(texts), "pattern"))
+    edges = stored(edges)
+    edges = stored(edges.join(pattern_uses(texts, edges), "pattern"))
     trusted = score_identifiers(edges).where(F.col("trust") >= min_trust).select("value")
     extra = (met.where("not seed").join(trusted, "value", "left_semi").groupBy("doc_id")
              .agg(F.collect_set(F.struct("start", F.lit(len(kinds)).alias("kind"), "end")).alias("extra"))
